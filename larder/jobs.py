@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
-from larder.plans import skus
+from larder.plans import prices, recipes, skus
 from larder.sources import sinks
 from larder.sources.tables import Tables
 
@@ -29,3 +29,56 @@ def inactive_skus(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or session.fresh_output_dir(spark, "inactive_skus")
     sinks.export_csv(skus.inactive_skus(t.sku_details), out)
     return sinks.read_csv(spark, out, skus.INACTIVE_SKUS_SCHEMA)
+
+
+def sku_price_by_centre(spark: SparkSession, root: str) -> DataFrame:
+    """Mean static price per SKU market, centre and code over the costing weeks."""
+    t = _tables(spark, root)
+    return prices.sku_price_by_centre(t.static_prices, t.skus)
+
+
+def sku_price_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """CA mean static price per SKU code and status over the costing weeks."""
+    t = _tables(spark, root)
+    return prices.sku_price_by_status(t.static_prices, t.skus)
+
+
+def recipe_master(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct service recipe rows, load stamps included."""
+    return recipes.recipe_master(_tables(spark, root).recipes)
+
+
+def newest_recipe_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Service recipes of the highest version in each family and market."""
+    return recipes.newest_recipe_versions(recipes.recipe_master(_tables(spark, root).recipes))
+
+
+def recipe_step_text(spark: SparkSession, root: str) -> DataFrame:
+    """Cooking steps of each service recipe joined into one text."""
+    t = _tables(spark, root)
+    return recipes.recipe_step_text(recipes.recipe_master(t.recipes), t.recipe_steps)
+
+
+def market_nutrition(spark: SparkSession, root: str) -> DataFrame:
+    """Nutrition rows that the service-market pools use."""
+    return recipes.market_nutrition(_tables(spark, root).nutrition)
+
+
+def usage_service(spark: SparkSession, root: str) -> DataFrame:
+    """Family usage weeks for IT, IE, ES, FR and GB."""
+    return recipes.usage_service(_tables(spark, root).recipe_usage)
+
+
+def usage_dkse(spark: SparkSession, root: str) -> DataFrame:
+    """DKSE family usage weeks with the gap between last and next use."""
+    return recipes.usage_dkse(_tables(spark, root).recipe_usage)
+
+
+def allergen_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Allergen changes of the newest upload with a change label."""
+    return recipes.allergen_changes(_tables(spark, root).allergen_log)
+
+
+def total_minutes_ie(spark: SparkSession, root: str) -> DataFrame:
+    """Hands-on and total cooking minutes of IE recipes."""
+    return recipes.total_minutes_ie(recipes.recipe_master(_tables(spark, root).recipes))

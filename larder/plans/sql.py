@@ -1,0 +1,29 @@
+"""Small SQL text helpers shared by the plain-SQL versions of the reports.
+
+The plain-SQL versions are written for a second engine (DuckDB) and serve as
+independent checks of the DataFrame plans.  Where the engines differ (decimal
+means, list order, NULL-only lists) the helpers spell out the intended result.
+"""
+
+from __future__ import annotations
+
+
+def exact_mean_6(x: str) -> str:
+    """Mean of decimal ``x`` over non-NULL values, rounded half-up to 6 places."""
+    cents = f"CAST(sum({x}) * 100 AS HUGEINT)"
+    n = f"count({x})"
+    return (f"(CASE WHEN {n} = 0 THEN NULL "
+            f"WHEN sum({x}) >= 0 THEN ({cents} * 20000 + {n}) // (2 * {n}) "
+            f"ELSE -((-{cents} * 20000 + {n}) // (2 * {n})) END) / 1000000.0")
+
+
+def joined(x: str, sep: str, order: str | None = None, distinct: bool = False) -> str:
+    """Non-NULL values of ``x`` joined with ``sep`` in sorted order; '' when none."""
+    order = order or x
+    d = "DISTINCT " if distinct else ""
+    return f"coalesce(string_agg({d}{x}, '{sep}' ORDER BY {order}), '')"
+
+
+def clean(x: str) -> str:
+    """Tabs and line feeds deleted."""
+    return f"regexp_replace({x}, '\\t|\\n', '', 'g')"

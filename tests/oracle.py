@@ -34,14 +34,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, decimal.Decimal):
-        return ("num", float(round(v, 6)))
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("num", round(v, 4))
-    if isinstance(v, int):
-        return ("num", float(v))
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
+    if isinstance(v, (decimal.Decimal, float, int)):
+        return ("num", round(float(v), 5))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
     return v
