@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
+from larder.plans import missing_prices as mp
 from larder.plans import prices, recipes, skus
 from larder.sources import sinks
 from larder.sources.tables import Tables
@@ -82,3 +83,56 @@ def allergen_changes(spark: SparkSession, root: str) -> DataFrame:
 def total_minutes_ie(spark: SparkSession, root: str) -> DataFrame:
     """Hands-on and total cooking minutes of IE recipes."""
     return recipes.total_minutes_ie(recipes.recipe_master(_tables(spark, root).recipes))
+
+
+def recipe_version_from_code(spark: SparkSession, root: str) -> DataFrame:
+    """Version number of each priced-picklist recipe code."""
+    return mp.recipe_versions(_tables(spark, root).priced_picklist)
+
+
+def price_groups_latest(spark: SparkSession, root: str) -> DataFrame:
+    """SKU lists of the newest eligible recipe version per week, five markets."""
+    return mp.price_groups_latest(_tables(spark, root).priced_picklist)
+
+
+def price_groups_dach(spark: SparkSession, root: str) -> DataFrame:
+    """SKU lists of every DACH recipe version the catalogue allows, per week."""
+    t = _tables(spark, root)
+    return mp.price_groups_dach(t.priced_picklist, t.recipe_catalog)
+
+
+def missing_static_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe weeks with unpriced active SKUs over six markets."""
+    t = _tables(spark, root)
+    return mp.missing_static_prices(t.priced_picklist, t.recipe_catalog)
+
+
+def missing_prices_dkse(spark: SparkSession, root: str) -> DataFrame:
+    """DKSE recipe weeks with unpriced active SKUs, newest eligible version."""
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "dkse")
+
+
+def missing_prices_fr(spark: SparkSession, root: str) -> DataFrame:
+    """FR recipe weeks with unpriced active SKUs, newest eligible version."""
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "fr")
+
+
+def missing_prices_gb(spark: SparkSession, root: str) -> DataFrame:
+    """GB recipe weeks with unpriced active SKUs, newest eligible version."""
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "gb")
+
+
+def missing_prices_it(spark: SparkSession, root: str) -> DataFrame:
+    """IT recipe weeks with unpriced active SKUs, newest ready version."""
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "it")
+
+
+def missing_prices_ca(spark: SparkSession, root: str) -> DataFrame:
+    """CA recipe weeks with unpriced active SKUs, newest eligible version."""
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "ca")
+
+
+def missing_prices_dach(spark: SparkSession, root: str) -> DataFrame:
+    """DACH recipe weeks with unpriced active SKUs, versions the catalogue allows."""
+    t = _tables(spark, root)
+    return mp.missing_prices(mp.price_groups_dach(t.priced_picklist, t.recipe_catalog))
