@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
 from larder.plans import missing_prices as mp
-from larder.plans import prices, recipes, skus
+from larder.plans import picklists, prices, recipes, skus
 from larder.sources import sinks
 from larder.sources.tables import Tables
 
@@ -136,3 +136,60 @@ def missing_prices_dach(spark: SparkSession, root: str) -> DataFrame:
     """DACH recipe weeks with unpriced active SKUs, versions the catalogue allows."""
     t = _tables(spark, root)
     return mp.missing_prices(mp.price_groups_dach(t.priced_picklist, t.recipe_catalog))
+
+
+def _service(spark: SparkSession, root: str):
+    t = _tables(spark, root)
+    return t, recipes.recipe_master(t.recipes)
+
+
+def _picklist_cost(spark: SparkSession, root: str, market: str) -> DataFrame:
+    t, master = _service(spark, root)
+    price = prices.sku_price_by_centre(t.static_prices, t.skus)
+    return picklists.picklist_cost(master, t.picklist, t.skus, price,
+                                   picklists.COST_SPECS[market])
+
+
+def picklist_cost_dkse(spark: SparkSession, root: str) -> DataFrame:
+    """Per DKSE recipe and serving size: SKU lists, distinct count and cost."""
+    return _picklist_cost(spark, root, "dkse")
+
+
+def picklist_cost_es(spark: SparkSession, root: str) -> DataFrame:
+    """Per ES recipe: SKU lists, distinct count and cost per serving size."""
+    return _picklist_cost(spark, root, "es")
+
+
+def picklist_cost_ie(spark: SparkSession, root: str) -> DataFrame:
+    """Per IE recipe: SKU lists, distinct count and cost per serving size."""
+    return _picklist_cost(spark, root, "ie")
+
+
+def two_serving_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Two-serving SKU names, statuses and distinct count per service recipe."""
+    t, master = _service(spark, root)
+    return picklists.two_serving_skus(master, t.picklist, t.skus)
+
+
+def two_serving_skus_fr(spark: SparkSession, root: str) -> DataFrame:
+    """Two-serving SKU names, statuses and count per FR recipe."""
+    t, master = _service(spark, root)
+    return picklists.two_serving_skus_fr(master, t.picklist, t.skus)
+
+
+def retired_skus_service(spark: SparkSession, root: str) -> DataFrame:
+    """Inactive or archived ingredients per service recipe."""
+    t, master = _service(spark, root)
+    return picklists.retired_skus_service(master, t.picklist, t.skus)
+
+
+def retired_skus_fr(spark: SparkSession, root: str) -> DataFrame:
+    """Inactive or archived ingredients per FR recipe."""
+    t, master = _service(spark, root)
+    return picklists.retired_skus_fr(master, t.picklist, t.skus)
+
+
+def eligible_latest_dkse(spark: SparkSession, root: str) -> DataFrame:
+    """DKSE default, costed recipes with a protein, newest version per family."""
+    t, master = _service(spark, root)
+    return picklists.eligible_latest_dkse(master, _picklist_cost(spark, root, "dkse"))

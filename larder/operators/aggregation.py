@@ -37,10 +37,17 @@ def paired_list_texts(cols: Sequence[Column | str], names: Sequence[str], sep: s
     tup = F.struct(*[col(c).alias(f) for c, f in zip(cols, fields)])
     collected = F.collect_set(tup) if distinct else F.collect_list(tup)
     arr = F.sort_array(collected)
-    return [F.concat_ws(sep, F.transform(arr, lambda s, f=f: s[f])).alias(n)
+    return [F.concat_ws(sep, F.transform(arr, _field_getter(f))).alias(n)
             for f, n in zip(fields, names)]
 
 
+def _field_getter(name: str):
+    # A one-argument function, so ``transform`` passes only the element.
+    def get(s: Column) -> Column:
+        return s[name]
+    return get
+
+
 def sum_when(cond: Column, amount: Column) -> Column:
     """``SUM(CASE WHEN cond THEN amount ELSE 0 END)``: 0 for rows outside ``cond``."""
     return F.sum(F.when(cond, amount).otherwise(F.lit(0)))

@@ -1,0 +1,25 @@
+from __future__ import annotations
+
+import pytest
+
+from larder import jobs
+from larder.plans import picklists as pk
+from oracle import assert_same
+
+CASES = [
+    (jobs.picklist_cost_dkse, pk.PICKLIST_COST_DKSE_SQL),
+    (jobs.picklist_cost_es, pk.PICKLIST_COST_ES_SQL),
+    (jobs.picklist_cost_ie, pk.PICKLIST_COST_IE_SQL),
+    (jobs.two_serving_skus, pk.TWO_SERVING_SKUS_SQL),
+    (jobs.two_serving_skus_fr, pk.TWO_SERVING_SKUS_FR_SQL),
+    (jobs.retired_skus_service, pk.RETIRED_SKUS_SERVICE_SQL),
+    (jobs.retired_skus_fr, pk.RETIRED_SKUS_FR_SQL),
+    (jobs.eligible_latest_dkse, pk.ELIGIBLE_LATEST_DKSE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert assert_same(job(spark, root), root, sql) > 0
