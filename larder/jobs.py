@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
 from larder.plans import missing_prices as mp
-from larder.plans import picklists, prices, recipes, skus
+from larder.plans import picklists, prices, recipes, skus, snapshots
 from larder.sources import sinks
 from larder.sources.tables import Tables
 
@@ -193,3 +193,23 @@ def eligible_latest_dkse(spark: SparkSession, root: str) -> DataFrame:
     """DKSE default, costed recipes with a protein, newest version per family."""
     t, master = _service(spark, root)
     return picklists.eligible_latest_dkse(master, _picklist_cost(spark, root, "dkse"))
+
+
+def latest_recipe_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest import of recipe snapshots per instance."""
+    return snapshots.latest_recipe_snapshot(_tables(spark, root).snap_recipes)
+
+
+def catalog_protein_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Main protein and cut from the catalogue's protein label."""
+    return snapshots.catalog_protein_parts(_tables(spark, root).recipe_catalog)
+
+
+def catalog_time_labels(spark: SparkSession, root: str) -> DataFrame:
+    """DACH cooking-time labels in minutes."""
+    return snapshots.catalog_time_labels(_tables(spark, root).recipe_catalog)
+
+
+def catalog_version_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Version rank of each catalogue recipe within family, country and suffix class."""
+    return snapshots.catalog_version_rank(_tables(spark, root).recipe_catalog)
