@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
 from larder.plans import missing_prices as mp
-from larder.plans import picklists, prices, recipes, skus, snapshots
+from larder.plans import picklists, pools, prices, recipes, skus, snapshots
 from larder.sources import sinks
 from larder.sources.tables import Tables
 
 
-def _tables(spark: SparkSession, root: str) -> Tables:
+def _tables(spark: SparkSession, root: str, tables: Tables | None = None) -> Tables:
     session.tune(spark)
-    return Tables(spark, root)
+    return tables if tables is not None else Tables(spark, root)
 
 
 def inactive_skus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -213,3 +213,131 @@ def catalog_time_labels(spark: SparkSession, root: str) -> DataFrame:
 def catalog_version_rank(spark: SparkSession, root: str) -> DataFrame:
     """Version rank of each catalogue recipe within family, country and suffix class."""
     return snapshots.catalog_version_rank(_tables(spark, root).recipe_catalog)
+
+
+# --- Snapshot datasets and the recipe pool ---------------------------------
+#
+# These jobs also take ``tables``: a :class:`Tables` holding the snapshot
+# tables when they do not live under ``root`` (absent snapshot tables are
+# read as empty).
+
+
+def _snapshots(t: Tables) -> snapshots.Snapshots:
+    return snapshots.Snapshots.newest({n: t.get_or_empty(n) for n in snapshots.SNAPSHOT_TABLES})
+
+
+def _service_inputs(t: Tables) -> pools.ServiceInputs:
+    return pools.ServiceInputs.build(t.recipes, t.picklist, t.skus, t.static_prices,
+                                     t.nutrition, t.recipe_usage, t.recipe_steps,
+                                     t.allergen_log)
+
+
+def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None) -> pools.SnapshotInputs:
+    if service is None:
+        master = recipes.recipe_master(t.recipes)
+        steps = recipes.recipe_step_text(master, t.recipe_steps)
+        allergens = recipes.allergen_changes(t.allergen_log)
+    else:
+        steps, allergens = service.steps, service.allergens
+    return pools.SnapshotInputs(
+        catalog=t.recipe_catalog, snap=_snapshots(t),
+        price_by_status=prices.sku_price_by_status(t.static_prices, t.skus),
+        steps=steps, allergens=allergens)
+
+
+def bom_cost_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    """CA bill-of-materials SKU lists, count and two- and four-serving cost per recipe."""
+    t = _tables(spark, root, tables)
+    return snapshots.bom_cost_ca(_snapshots(t),
+                                 prices.sku_price_by_status(t.static_prices, t.skus))
+
+
+def bom_summary_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    """DACH bill-of-materials SKU lists, count and total picks per recipe."""
+    return snapshots.bom_summary_dach(_snapshots(_tables(spark, root, tables)))
+
+
+def recipe_labels_snapshot(spark: SparkSession, root: str,
+                           tables: Tables | None = None) -> DataFrame:
+    """HQ tags, preferences and tags per snapshot instance and recipe code."""
+    snap = _snapshots(_tables(spark, root, tables))
+    keys = ["instance", "uniquerecipecode"]
+    hq = snapshots.recipe_labels(snap.recipes, snap.hq_tag_map, snap.hq_tags)
+    pf = snapshots.recipe_labels(snap.recipes, snap.preference_map, snap.preferences)
+    tg = snapshots.recipe_labels(snap.recipes, snap.tag_map, snap.tags)
+    return (hq.withColumnRenamed("name", "hqtag")
+            .join(pf.withColumnRenamed("name", "preference"), keys, "full")
+            .join(tg.withColumnRenamed("name", "tag"), keys, "full"))
+
+
+def recipe_product_types(spark: SparkSession, root: str,
+                         tables: Tables | None = None) -> DataFrame:
+    """Product type names per snapshot instance and recipe code."""
+    snap = _snapshots(_tables(spark, root, tables))
+    return snapshots.recipe_product_types(snap.recipes, snap.product_types)
+
+
+def retired_skus_snapshot(spark: SparkSession, root: str,
+                          tables: Tables | None = None) -> DataFrame:
+    """Retired SKU codes and names per snapshot instance and recipe."""
+    return snapshots.retired_skus_snapshot(_snapshots(_tables(spark, root, tables)))
+
+
+def _service_pool(spark: SparkSession, root: str, market: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pools.service_pool(_service_inputs(t), pools.SERVICE_POOLS[market])
+
+
+def pool_dkse(spark: SparkSession, root: str) -> DataFrame:
+    """DKSE pool in the 49 report columns."""
+    return _service_pool(spark, root, "dkse")
+
+
+def pool_es(spark: SparkSession, root: str) -> DataFrame:
+    """ES pool in the 49 report columns."""
+    return _service_pool(spark, root, "es")
+
+
+def pool_fr(spark: SparkSession, root: str) -> DataFrame:
+    """FR pool in the 49 report columns."""
+    return _service_pool(spark, root, "fr")
+
+
+def pool_gb(spark: SparkSession, root: str) -> DataFrame:
+    """GB pool in the 49 report columns."""
+    return _service_pool(spark, root, "gb")
+
+
+def pool_ie(spark: SparkSession, root: str) -> DataFrame:
+    """IE pool in the 49 report columns."""
+    return _service_pool(spark, root, "ie")
+
+
+def pool_it(spark: SparkSession, root: str) -> DataFrame:
+    """IT pool in the 49 report columns."""
+    return _service_pool(spark, root, "it")
+
+
+def pool_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    """CA pool in the 49 report columns."""
+    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables)), "CA")
+
+
+def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    """DACH pool in the 49 report columns."""
+    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables)), "DACH")
+
+
+def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    """All eight market pools as one report."""
+    t = _tables(spark, root, tables)
+    service = _service_inputs(t)
+    return pools.recipe_pool(service, _snapshot_inputs(t, service))
+
+
+def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None = None,
+                        out: str | None = None) -> DataFrame:
+    """The recipe pool written for the dashboard as Parquet split by country, read back."""
+    out = out or session.fresh_output_dir(spark, "recipe_pool")
+    sinks.export_extract(recipe_pool(spark, root, tables), out, ["country"])
+    return sinks.read_extract(spark, out, pools.POOL_SCHEMA)
