@@ -143,11 +143,15 @@ def _service(spark: SparkSession, root: str):
     return t, recipes.recipe_master(t.recipes)
 
 
-def _picklist_cost(spark: SparkSession, root: str, market: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str):
     t, master = _service(spark, root)
+    return t, master, picklists.recipe_lines(master, t.picklist)
+
+
+def _picklist_cost(spark: SparkSession, root: str, market: str) -> DataFrame:
+    t, _, lines = _lines(spark, root)
     price = prices.sku_price_by_centre(t.static_prices, t.skus)
-    return picklists.picklist_cost(master, t.picklist, t.skus, price,
-                                   picklists.COST_SPECS[market])
+    return picklists.picklist_cost(lines, t.skus, price, picklists.COST_SPECS[market])
 
 
 def picklist_cost_dkse(spark: SparkSession, root: str) -> DataFrame:
@@ -167,26 +171,26 @@ def picklist_cost_ie(spark: SparkSession, root: str) -> DataFrame:
 
 def two_serving_skus(spark: SparkSession, root: str) -> DataFrame:
     """Two-serving SKU names, statuses and distinct count per service recipe."""
-    t, master = _service(spark, root)
-    return picklists.two_serving_skus(master, t.picklist, t.skus)
+    t, _, lines = _lines(spark, root)
+    return picklists.two_serving_skus(lines, t.skus)
 
 
 def two_serving_skus_fr(spark: SparkSession, root: str) -> DataFrame:
     """Two-serving SKU names, statuses and count per FR recipe."""
-    t, master = _service(spark, root)
-    return picklists.two_serving_skus_fr(master, t.picklist, t.skus)
+    t, _, lines = _lines(spark, root)
+    return picklists.two_serving_skus_fr(lines, t.skus)
 
 
 def retired_skus_service(spark: SparkSession, root: str) -> DataFrame:
     """Inactive or archived ingredients per service recipe."""
-    t, master = _service(spark, root)
-    return picklists.retired_skus_service(master, t.picklist, t.skus)
+    t, _, lines = _lines(spark, root)
+    return picklists.retired_skus_service(lines, t.skus)
 
 
 def retired_skus_fr(spark: SparkSession, root: str) -> DataFrame:
     """Inactive or archived ingredients per FR recipe."""
-    t, master = _service(spark, root)
-    return picklists.retired_skus_fr(master, t.picklist, t.skus)
+    t, _, lines = _lines(spark, root)
+    return picklists.retired_skus_fr(lines, t.skus)
 
 
 def eligible_latest_dkse(spark: SparkSession, root: str) -> DataFrame:
@@ -226,23 +230,29 @@ def _snapshots(t: Tables) -> snapshots.Snapshots:
     return snapshots.Snapshots.newest({n: t.get_or_empty(n) for n in snapshots.SNAPSHOT_TABLES})
 
 
-def _service_inputs(t: Tables) -> pools.ServiceInputs:
+def _service_inputs(t: Tables, materialize: bool = False) -> pools.ServiceInputs:
     return pools.ServiceInputs.build(t.recipes, t.picklist, t.skus, t.static_prices,
                                      t.nutrition, t.recipe_usage, t.recipe_steps,
-                                     t.allergen_log)
+                                     t.allergen_log, _keeper(t, materialize))
+
+
+def _keeper(t: Tables, materialize: bool):
+    if not materialize:
+        return None
+    return lambda df, name, by=(): session.materialize(t.spark, df, name, by)
 
 
-def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None) -> pools.SnapshotInputs:
+def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
+                     materialize: bool = False) -> pools.SnapshotInputs:
     if service is None:
         master = recipes.recipe_master(t.recipes)
         steps = recipes.recipe_step_text(master, t.recipe_steps)
         allergens = recipes.allergen_changes(t.allergen_log)
     else:
         steps, allergens = service.steps, service.allergens
-    return pools.SnapshotInputs(
-        catalog=t.recipe_catalog, snap=_snapshots(t),
-        price_by_status=prices.sku_price_by_status(t.static_prices, t.skus),
-        steps=steps, allergens=allergens)
+    return pools.SnapshotInputs.build(
+        t.recipe_catalog, _snapshots(t), prices.sku_price_by_status(t.static_prices, t.skus),
+        steps, allergens, _keeper(t, materialize))
 
 
 def bom_cost_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
@@ -331,8 +341,8 @@ def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> D
 def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
     """All eight market pools as one report."""
     t = _tables(spark, root, tables)
-    service = _service_inputs(t)
-    return pools.recipe_pool(service, _snapshot_inputs(t, service))
+    service = _service_inputs(t, materialize=True)
+    return pools.recipe_pool(service, _snapshot_inputs(t, service, materialize=True))
 
 
 def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None = None,

@@ -51,3 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one written report."""
     return f"{shared_dir(spark)}/larder-output/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str, partition_by=()):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage of a dataset that several later plans read: it is
+    computed once, survives the loss of the executors that computed it, and
+    later plans start from a small scan instead of repeating its joins.  With
+    ``partition_by`` the folder is split by those columns, so readers that
+    filter on them read only their part.
+    """
+    path = fresh_output_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns)
