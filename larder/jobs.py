@@ -169,6 +169,21 @@ def picklist_cost_ie(spark: SparkSession, root: str) -> DataFrame:
     return _picklist_cost(spark, root, "ie")
 
 
+def picklist_cost_fr(spark: SparkSession, root: str) -> DataFrame:
+    """Per FR recipe: SKU lists and cost per serving size, SKUs of beneluxfr."""
+    return _picklist_cost(spark, root, "fr")
+
+
+def picklist_cost_gb(spark: SparkSession, root: str) -> DataFrame:
+    """Per GB recipe: two-serving SKU lists and cost."""
+    return _picklist_cost(spark, root, "gb")
+
+
+def picklist_cost_it(spark: SparkSession, root: str) -> DataFrame:
+    """Per IT recipe: SKU lists, distinct count and cost per serving size."""
+    return _picklist_cost(spark, root, "it")
+
+
 def two_serving_skus(spark: SparkSession, root: str) -> DataFrame:
     """Two-serving SKU names, statuses and distinct count per service recipe."""
     t, _, lines = _lines(spark, root)

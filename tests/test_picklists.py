@@ -10,6 +10,9 @@ CASES = [
     (jobs.picklist_cost_dkse, pk.PICKLIST_COST_DKSE_SQL),
     (jobs.picklist_cost_es, pk.PICKLIST_COST_ES_SQL),
     (jobs.picklist_cost_ie, pk.PICKLIST_COST_IE_SQL),
+    (jobs.picklist_cost_fr, pk.PICKLIST_COST_FR_SQL),
+    (jobs.picklist_cost_gb, pk.PICKLIST_COST_GB_SQL),
+    (jobs.picklist_cost_it, pk.PICKLIST_COST_IT_SQL),
     (jobs.two_serving_skus, pk.TWO_SERVING_SKUS_SQL),
     (jobs.two_serving_skus_fr, pk.TWO_SERVING_SKUS_FR_SQL),
     (jobs.retired_skus_service, pk.RETIRED_SKUS_SERVICE_SQL),
