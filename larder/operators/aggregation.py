@@ -26,6 +26,36 @@ def set_text(c: Column | str, sep: str) -> Column:
     return F.concat_ws(sep, F.sort_array(F.collect_set(col(c))))
 
 
+class TupleList:
+    """The rows of a group as one sorted array of tuples, with texts and counts read from it.
+
+    Several texts and counts taken from one ``TupleList`` share a single
+    aggregate, so a list, its paired list and its distinct count come out of
+    one shuffle, where ``distinct`` followed by ``groupBy`` and
+    ``count_distinct`` would plan three.  With ``distinct`` repeated tuples
+    are kept once (``collect_set`` also drops them before the shuffle).
+    """
+
+    def __init__(self, cols: Sequence[Column | str], distinct: bool = False):
+        self.fields = [f"f{i}" for i in range(len(cols))]
+        tup = F.struct(*[col(c).alias(f) for c, f in zip(cols, self.fields)])
+        self.array = F.sort_array(F.collect_set(tup) if distinct else F.collect_list(tup))
+
+    def values(self, i: int) -> Column:
+        """The non-NULL values of field ``i``, in the array's order."""
+        return F.filter(F.transform(self.array, _field_getter(self.fields[i])),
+                        lambda v: v.isNotNull())
+
+    def text(self, i: int, sep: str) -> Column:
+        """Field ``i`` of every tuple joined with ``sep``; NULL values skipped."""
+        return F.concat_ws(sep, F.transform(self.array, _field_getter(self.fields[i])))
+
+    def count(self, i: int, distinct: bool = False) -> Column:
+        """``count(field)`` or ``count(DISTINCT field)`` over the group's tuples."""
+        vals = self.values(i)
+        return F.size(F.array_distinct(vals) if distinct else vals).cast("long")
+
+
 def paired_list_texts(cols: Sequence[Column | str], names: Sequence[str], sep: str,
                       distinct: bool = False) -> list[Column]:
     """One joined text per column, with all lists in the same (sorted) row order.
@@ -33,12 +63,8 @@ def paired_list_texts(cols: Sequence[Column | str], names: Sequence[str], sep: s
     Each list skips its own NULL values, as separate ``collect_list`` calls
     would.  With ``distinct`` repeated tuples are listed once.
     """
-    fields = [f"f{i}" for i in range(len(cols))]
-    tup = F.struct(*[col(c).alias(f) for c, f in zip(cols, fields)])
-    collected = F.collect_set(tup) if distinct else F.collect_list(tup)
-    arr = F.sort_array(collected)
-    return [F.concat_ws(sep, F.transform(arr, _field_getter(f))).alias(n)
-            for f, n in zip(fields, names)]
+    rows = TupleList(cols, distinct)
+    return [rows.text(i, sep).alias(n) for i, n in enumerate(names)]
 
 
 def _field_getter(name: str):
