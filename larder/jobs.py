@@ -10,6 +10,9 @@ from that folder.
 
 from __future__ import annotations
 
+import dataclasses
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
@@ -356,8 +359,15 @@ def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> D
 def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
     """All eight market pools as one report."""
     t = _tables(spark, root, tables)
-    service = _service_inputs(t, materialize=True)
-    return pools.recipe_pool(service, _snapshot_inputs(t, service, materialize=True))
+    # The service and snapshot datasets are independent Spark jobs; building
+    # them side by side keeps the cluster busy.  The snapshot pools then take
+    # the service pools' written steps and allergen changes.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        service_job = pool.submit(_service_inputs, t, True)
+        snapshot_job = pool.submit(_snapshot_inputs, t, None, True)
+        service, snapshot = service_job.result(), snapshot_job.result()
+    snapshot = dataclasses.replace(snapshot, steps=service.steps, allergens=service.allergens)
+    return pools.recipe_pool(service, snapshot)
 
 
 def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None = None,

@@ -29,19 +29,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return cond
 
 
+# Most groups whose maxima may be broadcast back (a few MB of keys and values).
+BROADCAST_GROUP_LIMIT = 100_000
+
+
 def keep_top_rank(df: DataFrame, keys: Sequence[str], value: str,
-                  small_groups: bool = False) -> DataFrame:
+                  broadcast_maxima: bool = False) -> DataFrame:
     """Rows whose ``value`` is the greatest non-NULL value of their ``keys`` group.
 
-    ``small_groups=True`` marks the grouping as having a known, small number of
-    groups (such as snapshot instances); the maxima are then broadcast so the
-    large side is never shuffled by a key with only a few values.
+    ``broadcast_maxima=True`` broadcasts the per-group maxima; callers pass it
+    only when the number of groups is known to be small, so the large side is
+    never shuffled by a key with only a few values.
     """
     keys = list(keys)
     rk = [f"__k{i}" for i in range(len(keys))]
     maxima = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, rk)]).agg(
         F.max(value).alias("__max"))
-    if small_groups:
+    if broadcast_maxima:
         maxima = F.broadcast(maxima)
     joined = df.join(maxima, _null_safe_on(df, maxima, keys, rk), "inner")
     kept = joined.where((F.col(value) == F.col("__max")) | F.col("__max").isNull())
@@ -49,9 +53,25 @@ def keep_top_rank(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def latest_snapshot(df: DataFrame, instance: str = "instance",
-                    stamp: str = "fk_imported_at") -> DataFrame:
-    """The whole newest import of each instance (not the newest row per id)."""
-    return keep_top_rank(df, [instance], stamp, small_groups=True)
+                    stamp: str = "fk_imported_at",
+                    instances: Sequence[str] | None = None) -> DataFrame:
+    """The whole newest import of each instance (not the newest row per id).
+
+    There are few instances, and a join shuffled by instance would put each
+    instance's rows in one task, so the per-instance maxima are broadcast
+    instead.  With ``instances`` the rows are narrowed to those instances and
+    the maxima have at most that many rows.  Without it the number of
+    instances is counted first (one small aggregate over two columns) and the
+    maxima are broadcast only under :data:`BROADCAST_GROUP_LIMIT`; above it
+    Spark plans the join from measured sizes, with skewed partitions split by
+    adaptive execution.
+    """
+    if instances is not None:
+        return keep_top_rank(df.where(F.col(instance).isin(*instances)), [instance], stamp,
+                             broadcast_maxima=True)
+    groups = df.select(instance).distinct().limit(BROADCAST_GROUP_LIMIT + 1).count()
+    return keep_top_rank(df, [instance], stamp,
+                         broadcast_maxima=groups <= BROADCAST_GROUP_LIMIT)
 
 
 def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str = "o") -> DataFrame:
