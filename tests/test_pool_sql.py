@@ -1,0 +1,16 @@
+from __future__ import annotations
+
+import pytest
+
+from larder import jobs
+from larder.plans import pools
+from oracle import assert_same
+
+JOBS = {"es": jobs.pool_es, "ie": jobs.pool_ie, "it": jobs.pool_it}
+
+
+@pytest.mark.parametrize("market", sorted(pools.SERVICE_POOL_SQL))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_service_pool_matches_sql(spark, request, which, market):
+    root = request.getfixturevalue(which)
+    assert assert_same(JOBS[market](spark, root), root, pools.SERVICE_POOL_SQL[market]) > 0
