@@ -6,7 +6,8 @@ from larder import jobs
 from larder.plans import pools
 from oracle import assert_same
 
-JOBS = {"es": jobs.pool_es, "ie": jobs.pool_ie, "it": jobs.pool_it}
+JOBS = {"dkse": jobs.pool_dkse, "es": jobs.pool_es, "fr": jobs.pool_fr, "gb": jobs.pool_gb,
+        "ie": jobs.pool_ie, "it": jobs.pool_it}
 
 
 @pytest.mark.parametrize("market", sorted(pools.SERVICE_POOL_SQL))
