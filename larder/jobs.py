@@ -19,11 +19,16 @@ from larder import session
 from larder.plans import missing_prices as mp
 from larder.plans import picklists, pools, prices, recipes, skus, snapshots
 from larder.sources import sinks
-from larder.sources.tables import Tables
+from larder.sources.schemas import TABLES
+from larder.sources.tables import Tables, table_path
 
 
 def _tables(spark: SparkSession, root: str, tables: Tables | None = None) -> Tables:
     session.tune(spark)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Sized from the tables this library reads under ``root``.
+        session.size_shuffles(spark, sum(session.path_bytes(spark, table_path(root, name))
+                                         for name in TABLES))
     return tables if tables is not None else Tables(spark, root)
 
 

@@ -32,6 +32,37 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Input bytes per initial shuffle partition.  Adaptive execution merges small
+# partitions up to the advisory size at run time but never splits a partition
+# that is merely too large, so the initial count must be large enough for the
+# whole input; Spark's default of 200 would give partitions of hundreds of GB
+# on a 100 TB input.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 if absent), from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int | None:
+    """Start with one shuffle partition per 128 MB of input, if the session sets no count.
+
+    Returns the count set, or ``None`` when the session already has one (a
+    cluster's or caller's setting always wins).  Never fewer partitions than
+    the cluster's default parallelism.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return None
+    per = INPUT_BYTES_PER_SHUFFLE_PARTITION
+    n = max(spark.sparkContext.defaultParallelism, -(-input_bytes // per))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
