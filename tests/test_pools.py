@@ -2,10 +2,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
+from larder import jobs
 from larder.plans import pools
 from larder.sources.schemas import TABLES
 
@@ -169,3 +171,13 @@ def test_all_pools_share_one_schema(spark):
         got = pools.service_pool(inp, pools.SERVICE_POOLS[m]).schema
         assert [(f.name, f.dataType) for f in got] == [
             (f.name, f.dataType) for f in pools.POOL_SCHEMA]
+
+
+def test_whole_report_is_each_pool_deduplicated_and_appended(spark, sf001):
+    got = Counter(tuple(r) for r in jobs.recipe_pool(spark, sf001).collect())
+    want = Counter()
+    for job in (jobs.pool_dkse, jobs.pool_es, jobs.pool_fr, jobs.pool_gb, jobs.pool_ie,
+                jobs.pool_it, jobs.pool_ca, jobs.pool_dach):
+        want.update(tuple(r) for r in job(spark, sf001).collect())
+    assert sum(got.values()) > 0
+    assert got == want
