@@ -4,11 +4,15 @@ SKU detail lists are uploaded as files into a folder over time.  Instead of
 re-reading the whole folder for every sheet refresh, :func:`start_inactive_sku_sheet`
 runs the same plan as :func:`larder.plans.skus.inactive_skus` as a Structured
 Streaming query: each new upload file is read once, its exactly-``Inactive``
-rows are deduplicated against everything seen before (streaming state holds
-one entry per distinct code, name and status, so it grows with the SKU
-catalogue, not with the number of uploads), and only newly seen rows are
-appended to the sheet folder.  Progress and state live in a checkpoint folder
-on shared storage, so a restarted query resumes where it stopped.
+rows are deduplicated against everything seen before, and only newly seen
+rows are appended to the sheet folder.  The status filter runs before the
+deduplication, so streaming state holds one entry per distinct inactive code,
+name and status: it grows with the inactive part of the catalogue, not with
+the number of uploads or with active SKUs.  Progress and state live in a
+checkpoint folder on shared storage, so a restarted query resumes where it
+stopped, and the sheet is written by Spark's file sink, whose commit log lists
+each batch's files once: a batch replayed after a failure does not append its
+rows twice, and readers of the folder see only committed files.
 """
 
 from __future__ import annotations
@@ -27,9 +31,7 @@ def inactive_sku_stream(spark: SparkSession, upload_dir: str,
     reader = spark.readStream.schema(SKU_DETAILS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    uploads = reader.parquet(upload_dir)
-    return inactive_skus(uploads.dropDuplicates()).dropDuplicates(
-        ["iskucodes", "iskunames", "skustatus"])
+    return inactive_skus(reader.parquet(upload_dir))
 
 
 def start_inactive_sku_sheet(spark: SparkSession, upload_dir: str, sheet_dir: str,
@@ -39,12 +41,10 @@ def start_inactive_sku_sheet(spark: SparkSession, upload_dir: str, sheet_dir: st
     With ``available_now`` the query processes every upload present and stops,
     which suits a scheduled refresh; otherwise it keeps running.
     """
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        (batch.write.mode("append").options(**sinks.CSV_OPTIONS).csv(sheet_dir))
-
     writer = (inactive_sku_stream(spark, upload_dir).writeStream
+              .format("csv").options(**sinks.CSV_OPTIONS)
               .outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(write_batch))
+              .option("path", sheet_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

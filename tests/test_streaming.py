@@ -6,7 +6,7 @@ import tempfile
 from larder.plans.skus import INACTIVE_SKUS_SCHEMA
 from larder.sources import sinks
 from larder.sources.schemas import SKU_DETAILS
-from larder.streaming.uploads import start_inactive_sku_sheet
+from larder.streaming.uploads import inactive_sku_stream, start_inactive_sku_sheet
 
 
 def test_sheet_grows_with_uploads_and_dedupes_across_them(spark):
@@ -26,3 +26,15 @@ def test_sheet_grows_with_uploads_and_dedupes_across_them(spark):
     rows = sinks.read_csv(spark, sheet, INACTIVE_SKUS_SCHEMA).collect()
     assert sorted(tuple(r) for r in rows) == [("A", "apple", "Inactive"), ("C", None, "Inactive"),
                                               ("D", "dill", "Inactive")]
+
+
+def test_state_is_kept_only_for_inactive_rows(spark):
+    uploads = tempfile.mkdtemp(prefix="larder-stream-")
+    spark.createDataFrame([("A", "apple", "Active")], SKU_DETAILS).write.parquet(
+        os.path.join(uploads, "u1"))
+    stream = inactive_sku_stream(spark, os.path.join(uploads, "*"))
+    plan = stream._jdf.queryExecution().analyzed().toString().splitlines()
+    dedupes = [i for i, line in enumerate(plan) if "Deduplicate" in line or "Distinct" in line]
+    filters = [i for i, line in enumerate(plan) if "Filter" in line and "Inactive" in line]
+    # One deduplication, above (printed before) the status filter it reads from.
+    assert len(dedupes) == 1 and filters and dedupes[0] < filters[0]
