@@ -253,20 +253,22 @@ def _snapshots(t: Tables) -> snapshots.Snapshots:
     return snapshots.Snapshots.newest({n: t.get_or_empty(n) for n in snapshots.SNAPSHOT_TABLES})
 
 
-def _service_inputs(t: Tables, materialize: bool = False) -> pools.ServiceInputs:
+def _service_inputs(t: Tables, materialize: bool = False,
+                    written: list[str] | None = None) -> pools.ServiceInputs:
     return pools.ServiceInputs.build(t.recipes, t.picklist, t.skus, t.static_prices,
                                      t.nutrition, t.recipe_usage, t.recipe_steps,
-                                     t.allergen_log, _keeper(t, materialize))
+                                     t.allergen_log, _keeper(t, materialize, written))
 
 
-def _keeper(t: Tables, materialize: bool):
+def _keeper(t: Tables, materialize: bool, written: list[str] | None = None):
     if not materialize:
         return None
-    return lambda df, name, by=(): session.materialize(t.spark, df, name, by)
+    return lambda df, name, by=(): session.materialize(t.spark, df, name, by, written)
 
 
 def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
-                     materialize: bool = False) -> pools.SnapshotInputs:
+                     materialize: bool = False,
+                     written: list[str] | None = None) -> pools.SnapshotInputs:
     if service is None:
         master = recipes.recipe_master(t.recipes)
         steps = recipes.recipe_step_text(master, t.recipe_steps)
@@ -275,7 +277,7 @@ def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
         steps, allergens = service.steps, service.allergens
     return pools.SnapshotInputs.build(
         t.recipe_catalog, _snapshots(t), prices.sku_price_by_status(t.static_prices, t.skus),
-        steps, allergens, _keeper(t, materialize))
+        steps, allergens, _keeper(t, materialize, written))
 
 
 def bom_cost_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
@@ -361,15 +363,20 @@ def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> D
     return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables)), "DACH")
 
 
-def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
-    """All eight market pools as one report."""
+def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None,
+                written: list[str] | None = None) -> DataFrame:
+    """All eight market pools as one report.
+
+    The shared datasets are written under the shared folder first; their
+    folders are appended to ``written`` when it is given.
+    """
     t = _tables(spark, root, tables)
     # The service and snapshot datasets are independent Spark jobs; building
     # them side by side keeps the cluster busy.  The snapshot pools then take
     # the service pools' written steps and allergen changes.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        service_job = pool.submit(_service_inputs, t, True)
-        snapshot_job = pool.submit(_snapshot_inputs, t, None, True)
+        service_job = pool.submit(_service_inputs, t, True, written)
+        snapshot_job = pool.submit(_snapshot_inputs, t, None, True, written)
         service, snapshot = service_job.result(), snapshot_job.result()
     snapshot = dataclasses.replace(snapshot, steps=service.steps, allergens=service.allergens)
     return pools.recipe_pool(service, snapshot)
@@ -377,7 +384,15 @@ def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None) ->
 
 def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None = None,
                         out: str | None = None) -> DataFrame:
-    """The recipe pool written for the dashboard as Parquet split by country, read back."""
+    """The recipe pool written for the dashboard as Parquet split by country, read back.
+
+    The shared datasets this run wrote to build the pool are removed once the
+    extract is written (or its write fails); the extract does not read them.
+    """
     out = out or session.fresh_output_dir(spark, "recipe_pool")
-    sinks.export_extract(recipe_pool(spark, root, tables), out, ["country"])
+    written: list[str] = []
+    try:
+        sinks.export_extract(recipe_pool(spark, root, tables, written), out, ["country"])
+    finally:
+        session.remove_written(spark, written)
     return sinks.read_extract(spark, out, pools.POOL_SCHEMA)

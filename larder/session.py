@@ -84,19 +84,32 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/larder-output/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(spark: SparkSession, df, name: str, partition_by=()):
+def materialize(spark: SparkSession, df, name: str, partition_by=(),
+                written: list[str] | None = None):
     """Write ``df`` as Parquet under the shared folder and return it read back.
 
     This cuts the lineage of a dataset that several later plans read: it is
     computed once, survives the loss of the executors that computed it, and
     later plans start from a small scan instead of repeating its joins.  With
     ``partition_by`` the folder is split by those columns, so readers that
-    filter on them read only their part.
+    filter on them read only their part.  The new folder is appended to
+    ``written`` (before the write starts, so a failed write is listed too).
     """
     path = fresh_output_dir(spark, name)
+    if written is not None:
+        written.append(path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that :func:`materialize` created in this run, and nothing else."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)

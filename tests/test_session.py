@@ -34,3 +34,16 @@ def test_shuffle_partitions_follow_input_size_only_when_unset(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_extract_run_removes_only_the_tables_it_wrote(spark, sf0001, tmp_path):
+    from larder import jobs
+    shared = os.path.join(session.shared_dir(spark).replace("file:", ""), "larder-output")
+    os.makedirs(shared, exist_ok=True)
+    unrelated = session.materialize(spark, spark.range(3), "unrelated")
+    before = set(os.listdir(shared))
+    out = str(tmp_path / "extract")
+    extract = jobs.recipe_pool_extract(spark, sf0001, out=out)
+    assert set(os.listdir(shared)) == before
+    assert unrelated.count() == 3
+    assert extract.count() == jobs.recipe_pool(spark, sf0001).count() > 0
