@@ -26,6 +26,8 @@ from larder.session import materialize
 BANDS, IN_BAND = 28, 5
 REGISTERS = BANDS * IN_BAND
 BASE, RATE = 1.001, 20.0
+# Members of a band that all others in it are compared with first.
+HUBS = 6
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _RANDOM = np.random.default_rng(20)
@@ -142,7 +144,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
     hash of the text).  Null texts and texts without words link with nothing and are kept.
     Equal sets are compared once, so a group of copies costs one comparison.
 
-    In each band, texts are first compared with the band's smallest node; what
+    In each band, texts are first compared with a few of the band's members; what
     this leaves apart is then compared with each other.  Pairs that are already
     connected need no comparison, which keeps large groups of near copies
     linear, and no link between components is lost.
@@ -159,11 +161,16 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
 
     bands = sets.select("node", "n_shingles", "registers").mapInPandas(_band_rows, "band long, node long, size long")
     bands = materialize(spark, bands, "bands")
-    shared = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    met = materialize(spark, bands.join(shared.select("band", "hub"), "band"), "met")
+    # The members that come first in some random orders, the same in all bands.
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node"))["node"] for i in range(HUBS)]
+    shared = (bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.array(*first).alias("hubs"))
+              .where("a < b").select("band", F.array_distinct("hubs").alias("hubs")))
+    met = materialize(spark, bands.join(shared, "band"), "met")
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
 
-    hubs = met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    hubs = met.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
+    hubs = hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    hubs = materialize(spark, hubs, "hub_pairs")
     links = confirm(spark, hubs, sets, texts, percent)
     roots = components(spark, links)
     apart = (met.join(roots, "node", "left").select("band", "node", "size", F.coalesce("root", "node").alias("root")))

@@ -55,7 +55,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _relink(both, larger=True).unionByName(edges.groupBy("a").agg(F.min("b").alias("b")))
-        edges = materialize(spark, _relink(edges.distinct(), larger=False).distinct(), "links")
+        edges = materialize(spark, _relink(edges, larger=False).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
