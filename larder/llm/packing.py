@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.rows import number_rows
 from larder.llm.tokens import word_ids
+from larder.session import materialize
 
 SEQUENCE = 4096
 
@@ -117,4 +118,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
     packed each.  An empty table gives an empty result.
     """
     pieces = cut_pieces(docs, tokenizer, end_id, capacity)
-    return pack(spark, pieces if with_ids else pieces.drop("ids"), capacity)
+    pieces = pieces if with_ids else pieces.drop("ids")
+    # Written once: the sort by length would otherwise encode every text twice.
+    pieces = materialize(spark, pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    packed = pack(spark, pieces.drop("ids"), capacity)
+    if with_ids:
+        packed = packed.join(pieces.select("_piece", "ids"), "_piece")
+    return packed.drop("_piece")

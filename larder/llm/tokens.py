@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +22,20 @@ from larder.session import fresh_output_dir
 
 # Words that a worker process remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_CORES = 1_000_000
 COUNTS_SCHEMA = "content string, tokenizer string, n_tokens long"
 
 
 class Remembered(dict):
     """Results of ``encode`` for single words; missing ones are encoded together."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def learn(self, words: set[str]) -> None:
         missing = [word for word in words if word not in self]
-        if len(self) + len(missing) > REMEMBERED_WORDS:
+        if len(self) + len(missing) > self.most:
             self.clear()
             missing = list(words)
         if missing:
@@ -79,25 +81,42 @@ def word_ids(path: str) -> Callable[[str], bytes]:
     they merge: the ids of a text are then those of its parts between blanks
     and line feeds.  Other files encode whole texts.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     model = Tokenizer.from_file(path)
-    pack = lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)
+    pack = lambda ids: np.array(ids, "<u4").tobytes()
     plain = lambda texts: [pack(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-    probe = ["Word", "word,", "word", ","]
-    whole, comma, word, mark = plain(probe)
+    whole, comma, word, mark = plain(["Word", "word,", "word", ","])
     if not (whole == word and comma == word + mark and plain(["word\n, word"]) == [word + mark + word]):
         return lambda text: plain([text])[0]
 
+    # Lower-case Latin words and runs of marks need no cleaning and no splitting
+    # but at blanks, so many are encoded as one text and told apart by the
+    # tokens that end a word.
+    light = Tokenizer.from_file(path)
+    light.normalizer = normalizers.Sequence([])
+    light.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    last = np.array([(light.id_to_token(i) or "").endswith("</w>") for i in range(light.get_vocab_size())])
+
+    def encode_cores(cores: list[str]) -> list[bytes]:
+        lines = [" ".join(cores[i:i + 100]) for i in range(0, len(cores), 100)]
+        found = light.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        data, ends = ids.tobytes(), (4 * (np.flatnonzero(last[ids]) + 1)).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
     # Latin letters, then marks that form one run: two parts that merge apart.
     simple = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)")
-    cores = Remembered(plain)
+    cores = Remembered(encode_cores, REMEMBERED_CORES)
 
     def encode(parts: list[str]) -> list[bytes]:
         split = [simple.fullmatch(part) for part in parts]
-        pairs = [(m[1].lower(), m[2]) if m else (part, "") for m, part in zip(split, parts)]
-        cores.learn({half for pair in pairs for half in pair})
-        return [cores[a] + cores[b] for a, b in pairs]
+        pairs = [(m[1].lower(), m[2]) for m in split if m]
+        cores.learn({half for pair in pairs for half in pair if half})
+        others = iter(plain([part for part, m in zip(parts, split) if not m]))
+        known = (cores[a] + (cores[b] if b else b"") for a, b in pairs)
+        return [next(known) if m else next(others) for m in split]
 
     words = Remembered(encode)
 
