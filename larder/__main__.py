@@ -38,11 +38,14 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     names = sorted(reports())
     p.add_argument("report", choices=names, metavar="REPORT",
                    help="one of: " + ", ".join(names))
-    p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs, or catalog:<schema>")
     p.add_argument("--out", required=True, help="folder to write the report to")
     p.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     p.add_argument("--split-by", action="append", default=[],
                    help="column to split a Parquet report by (repeatable)")
+    p.add_argument("--weeks", nargs=2, metavar=("FIRST", "LAST"),
+                   help="weeks whose prices the report uses, such as 2023-W32 2023-W42")
+    p.add_argument("--markets", nargs="+", help="markets of the recipe pool, all if not given")
     p.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
     return p.parse_args(argv)
 
@@ -53,7 +56,12 @@ def main(argv: Sequence[str] | None = None) -> str:
     if args.checkpoint_dir and not (spark.conf.get("spark.checkpoint.dir", None)
                                     or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = reports()[args.report](spark, args.tables)
+    report = reports()[args.report]
+    choices = {name: tuple(value) for name, value in (("weeks", args.weeks), ("markets", args.markets))
+               if value}
+    for name in choices.keys() - inspect.signature(report).parameters.keys():
+        raise SystemExit(f"{args.report} takes no --{name}")
+    df = report(spark, args.tables, **choices)
     if args.format == "csv":
         return sinks.export_csv(df, args.out)
     return sinks.export_extract(df, args.out, args.split_by)

@@ -14,7 +14,9 @@ from larder.functions.text import col, is_blank
 
 
 def to_float(c: Column | str) -> Column:
-    return col(c).try_cast("float")
+    """Text to float; only plain numbers count, so '20d' and 'NaN' give NULL."""
+    c = col(c)
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"), c).try_cast("float")
 
 
 def to_int(c: Column | str) -> Column:
@@ -37,15 +39,10 @@ def duration_label(c: Column | str, default: float) -> Column:
     gives 20, '120 min' 12, '5' the default and 'abc' NULL.
     """
     c = col(c)
-    d = F.lit(default).cast("float")
-    head = to_float(F.left(c, F.lit(2)))
-    n = F.length(c)
-    return (F.when(is_blank(c), d)
-             .when((n > 3) & head.isNull(), d)
-             .when(n > 3, head)
-             .when(n < 2, d)
-             .when(c == "0", d)
-             .otherwise(to_float(c)))
+    fallback = F.lit(default).cast("float")
+    size = F.coalesce(F.length(c), F.lit(0))
+    long_label = F.coalesce(to_float(F.left(c, F.lit(2))), fallback)
+    return F.when(size > 3, long_label).when(size > 1, to_float(c)).otherwise(fallback)
 
 
 def minutes_or_default(c: Column | str, default: float = 99.0) -> Column:

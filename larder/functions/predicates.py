@@ -54,11 +54,6 @@ def present(c: Column | str) -> Column:
     return (F.length(c) > 0) & (c != "N/A")
 
 
-def conditional_rule(cond: Column, then: Column) -> Column:
-    """Test ``then`` only where ``cond`` holds; a NULL ``cond`` passes."""
-    return F.when(cond, then).otherwise(F.lit(True))
-
-
 def retired_sku(status: Column | str, inactive_scope: Column, archived_scope: Column) -> Column:
     """``(inactive_scope AND status has 'Inactive') OR (status has 'Archived' AND archived_scope)``.
 

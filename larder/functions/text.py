@@ -33,10 +33,6 @@ def fill_blank(c: Column | str, default: str = NOT_AVAILABLE) -> Column:
     return F.when(is_blank(c), F.lit(default)).otherwise(c)
 
 
-def fill_null(c: Column | str, default) -> Column:
-    return F.coalesce(col(c), F.lit(default))
-
-
 def taxonomy_part(c: Column | str, n: int) -> Column:
     """The trimmed ``n``-th part of a ``Main - Cut`` label.
 

@@ -20,15 +20,18 @@ from larder.plans import missing_prices as mp
 from larder.plans import picklists, pools, prices, recipes, skus, snapshots
 from larder.sources import sinks
 from larder.sources.schemas import TABLES
-from larder.sources.tables import Tables, table_path
+from larder.sources.tables import CATALOG, Tables, table_path
+
+
+Weeks = tuple[str, str]
 
 
 def _tables(spark: SparkSession, root: str, tables: Tables | None = None) -> Tables:
     session.tune(spark)
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if not root.startswith(CATALOG):
         # Sized from the tables this library reads under ``root``.
-        session.size_shuffles(spark, sum(session.path_bytes(spark, table_path(root, name))
-                                         for name in TABLES))
+        paths = {table_path(root, name) for name in TABLES}
+        session.size_shuffles(spark, sum(session.path_bytes(spark, path) for path in paths))
     return tables if tables is not None else Tables(spark, root)
 
 
@@ -40,16 +43,18 @@ def inactive_skus(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return sinks.read_csv(spark, out, skus.INACTIVE_SKUS_SCHEMA)
 
 
-def sku_price_by_centre(spark: SparkSession, root: str) -> DataFrame:
+def sku_price_by_centre(spark: SparkSession, root: str,
+                        weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Mean static price per SKU market, centre and code over the costing weeks."""
     t = _tables(spark, root)
-    return prices.sku_price_by_centre(t.static_prices, t.skus)
+    return prices.sku_price_by_centre(t.static_prices, t.skus, weeks)
 
 
-def sku_price_by_status(spark: SparkSession, root: str) -> DataFrame:
+def sku_price_by_status(spark: SparkSession, root: str,
+                        weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """CA mean static price per SKU code and status over the costing weeks."""
     t = _tables(spark, root)
-    return prices.sku_price_by_status(t.static_prices, t.skus)
+    return prices.sku_price_by_status(t.static_prices, t.skus, weeks)
 
 
 def recipe_master(spark: SparkSession, root: str) -> DataFrame:
@@ -109,41 +114,48 @@ def price_groups_dach(spark: SparkSession, root: str) -> DataFrame:
     return mp.price_groups_dach(t.priced_picklist, t.recipe_catalog)
 
 
-def missing_static_prices(spark: SparkSession, root: str) -> DataFrame:
+def missing_static_prices(spark: SparkSession, root: str,
+                          weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """Recipe weeks with unpriced active SKUs over six markets."""
     t = _tables(spark, root)
-    return mp.missing_static_prices(t.priced_picklist, t.recipe_catalog)
+    return mp.missing_static_prices(t.priced_picklist, t.recipe_catalog, weeks)
 
 
-def missing_prices_dkse(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_dkse(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """DKSE recipe weeks with unpriced active SKUs, newest eligible version."""
-    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "dkse")
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "dkse", weeks)
 
 
-def missing_prices_fr(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_fr(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """FR recipe weeks with unpriced active SKUs, newest eligible version."""
-    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "fr")
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "fr", weeks)
 
 
-def missing_prices_gb(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_gb(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """GB recipe weeks with unpriced active SKUs, newest eligible version."""
-    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "gb")
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "gb", weeks)
 
 
-def missing_prices_it(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_it(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """IT recipe weeks with unpriced active SKUs, newest ready version."""
-    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "it")
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "it", weeks)
 
 
-def missing_prices_ca(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_ca(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """CA recipe weeks with unpriced active SKUs, newest eligible version."""
-    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "ca")
+    return mp.missing_prices_market(_tables(spark, root).priced_picklist, "ca", weeks)
 
 
-def missing_prices_dach(spark: SparkSession, root: str) -> DataFrame:
+def missing_prices_dach(spark: SparkSession, root: str,
+                        weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
     """DACH recipe weeks with unpriced active SKUs, versions the catalogue allows."""
     t = _tables(spark, root)
-    return mp.missing_prices(mp.price_groups_dach(t.priced_picklist, t.recipe_catalog))
+    return mp.missing_prices(mp.price_groups_dach(t.priced_picklist, t.recipe_catalog), weeks)
 
 
 def _service(spark: SparkSession, root: str):
@@ -156,40 +168,47 @@ def _lines(spark: SparkSession, root: str):
     return t, master, picklists.recipe_lines(master, t.picklist)
 
 
-def _picklist_cost(spark: SparkSession, root: str, market: str) -> DataFrame:
+def _picklist_cost(spark: SparkSession, root: str, market: str,
+                   weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     t, _, lines = _lines(spark, root)
-    price = prices.sku_price_by_centre(t.static_prices, t.skus)
+    price = prices.sku_price_by_centre(t.static_prices, t.skus, weeks)
     return picklists.picklist_cost(lines, t.skus, price, picklists.COST_SPECS[market])
 
 
-def picklist_cost_dkse(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_dkse(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per DKSE recipe and serving size: SKU lists, distinct count and cost."""
-    return _picklist_cost(spark, root, "dkse")
+    return _picklist_cost(spark, root, "dkse", weeks)
 
 
-def picklist_cost_es(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_es(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per ES recipe: SKU lists, distinct count and cost per serving size."""
-    return _picklist_cost(spark, root, "es")
+    return _picklist_cost(spark, root, "es", weeks)
 
 
-def picklist_cost_ie(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_ie(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per IE recipe: SKU lists, distinct count and cost per serving size."""
-    return _picklist_cost(spark, root, "ie")
+    return _picklist_cost(spark, root, "ie", weeks)
 
 
-def picklist_cost_fr(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_fr(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per FR recipe: SKU lists and cost per serving size, SKUs of beneluxfr."""
-    return _picklist_cost(spark, root, "fr")
+    return _picklist_cost(spark, root, "fr", weeks)
 
 
-def picklist_cost_gb(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_gb(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per GB recipe: two-serving SKU lists and cost."""
-    return _picklist_cost(spark, root, "gb")
+    return _picklist_cost(spark, root, "gb", weeks)
 
 
-def picklist_cost_it(spark: SparkSession, root: str) -> DataFrame:
+def picklist_cost_it(spark: SparkSession, root: str,
+                       weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """Per IT recipe: SKU lists, distinct count and cost per serving size."""
-    return _picklist_cost(spark, root, "it")
+    return _picklist_cost(spark, root, "it", weeks)
 
 
 def two_serving_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -216,10 +235,11 @@ def retired_skus_fr(spark: SparkSession, root: str) -> DataFrame:
     return picklists.retired_skus_fr(lines, t.skus)
 
 
-def eligible_latest_dkse(spark: SparkSession, root: str) -> DataFrame:
+def eligible_latest_dkse(spark: SparkSession, root: str,
+                         weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """DKSE default, costed recipes with a protein, newest version per family."""
     t, master = _service(spark, root)
-    return picklists.eligible_latest_dkse(master, _picklist_cost(spark, root, "dkse"))
+    return picklists.eligible_latest_dkse(master, _picklist_cost(spark, root, "dkse", weeks))
 
 
 def latest_recipe_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -244,20 +264,20 @@ def catalog_version_rank(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Snapshot datasets and the recipe pool ---------------------------------
 #
-# These jobs also take ``tables``: a :class:`Tables` holding the snapshot
-# tables when they do not live under ``root`` (absent snapshot tables are
-# read as empty).
+# These jobs also take ``tables``: a :class:`Tables` holding tables that do not
+# live under ``root``.  ``weeks`` is the range of weeks whose prices cost the
+# recipes.
 
 
 def _snapshots(t: Tables) -> snapshots.Snapshots:
-    return snapshots.Snapshots.newest({n: t.get_or_empty(n) for n in snapshots.SNAPSHOT_TABLES})
+    return snapshots.Snapshots.newest({n: t.get(n) for n in snapshots.SNAPSHOT_TABLES})
 
 
-def _service_inputs(t: Tables, materialize: bool = False,
-                    written: list[str] | None = None) -> pools.ServiceInputs:
+def _service_inputs(t: Tables, materialize: bool = False, written: list[str] | None = None,
+                    weeks: Weeks = prices.COSTING_WEEKS) -> pools.ServiceInputs:
     return pools.ServiceInputs.build(t.recipes, t.picklist, t.skus, t.static_prices,
                                      t.nutrition, t.recipe_usage, t.recipe_steps,
-                                     t.allergen_log, _keeper(t, materialize, written))
+                                     t.allergen_log, _keeper(t, materialize, written), weeks)
 
 
 def _keeper(t: Tables, materialize: bool, written: list[str] | None = None):
@@ -267,8 +287,8 @@ def _keeper(t: Tables, materialize: bool, written: list[str] | None = None):
 
 
 def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
-                     materialize: bool = False,
-                     written: list[str] | None = None) -> pools.SnapshotInputs:
+                     materialize: bool = False, written: list[str] | None = None,
+                     weeks: Weeks = prices.COSTING_WEEKS) -> pools.SnapshotInputs:
     if service is None:
         master = recipes.recipe_master(t.recipes)
         steps = recipes.recipe_step_text(master, t.recipe_steps)
@@ -276,15 +296,16 @@ def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
     else:
         steps, allergens = service.steps, service.allergens
     return pools.SnapshotInputs.build(
-        t.recipe_catalog, _snapshots(t), prices.sku_price_by_status(t.static_prices, t.skus),
+        t.recipe_catalog, _snapshots(t), prices.sku_price_by_status(t.static_prices, t.skus, weeks),
         steps, allergens, _keeper(t, materialize, written))
 
 
-def bom_cost_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+def bom_cost_ca(spark: SparkSession, root: str, tables: Tables | None = None,
+                weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """CA bill-of-materials SKU lists, count and two- and four-serving cost per recipe."""
     t = _tables(spark, root, tables)
     return snapshots.bom_cost_ca(_snapshots(t),
-                                 prices.sku_price_by_status(t.static_prices, t.skus))
+                                 prices.sku_price_by_status(t.static_prices, t.skus, weeks))
 
 
 def bom_summary_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
@@ -318,56 +339,61 @@ def retired_skus_snapshot(spark: SparkSession, root: str,
     return snapshots.retired_skus_snapshot(_snapshots(_tables(spark, root, tables)))
 
 
-def _service_pool(spark: SparkSession, root: str, market: str) -> DataFrame:
+def _service_pool(spark: SparkSession, root: str, market: str, weeks: Weeks) -> DataFrame:
     t = _tables(spark, root)
-    return pools.service_pool(_service_inputs(t), pools.SERVICE_POOLS[market])
+    return pools.service_pool(_service_inputs(t, weeks=weeks), pools.SERVICE_POOLS[market])
 
 
-def pool_dkse(spark: SparkSession, root: str) -> DataFrame:
+def pool_dkse(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """DKSE pool in the 49 report columns."""
-    return _service_pool(spark, root, "dkse")
+    return _service_pool(spark, root, "dkse", weeks)
 
 
-def pool_es(spark: SparkSession, root: str) -> DataFrame:
+def pool_es(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """ES pool in the 49 report columns."""
-    return _service_pool(spark, root, "es")
+    return _service_pool(spark, root, "es", weeks)
 
 
-def pool_fr(spark: SparkSession, root: str) -> DataFrame:
+def pool_fr(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """FR pool in the 49 report columns."""
-    return _service_pool(spark, root, "fr")
+    return _service_pool(spark, root, "fr", weeks)
 
 
-def pool_gb(spark: SparkSession, root: str) -> DataFrame:
+def pool_gb(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """GB pool in the 49 report columns."""
-    return _service_pool(spark, root, "gb")
+    return _service_pool(spark, root, "gb", weeks)
 
 
-def pool_ie(spark: SparkSession, root: str) -> DataFrame:
+def pool_ie(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """IE pool in the 49 report columns."""
-    return _service_pool(spark, root, "ie")
+    return _service_pool(spark, root, "ie", weeks)
 
 
-def pool_it(spark: SparkSession, root: str) -> DataFrame:
+def pool_it(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """IT pool in the 49 report columns."""
-    return _service_pool(spark, root, "it")
+    return _service_pool(spark, root, "it", weeks)
 
 
-def pool_ca(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+def pool_ca(spark: SparkSession, root: str, tables: Tables | None = None,
+            weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """CA pool in the 49 report columns."""
-    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables)), "CA")
+    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables), weeks=weeks),
+                               "CA")
 
 
-def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+def pool_dach(spark: SparkSession, root: str, tables: Tables | None = None,
+            weeks: Weeks = prices.COSTING_WEEKS) -> DataFrame:
     """DACH pool in the 49 report columns."""
-    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables)), "DACH")
+    return pools.snapshot_pool(_snapshot_inputs(_tables(spark, root, tables), weeks=weeks),
+                               "DACH")
 
 
 def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None,
-                written: list[str] | None = None) -> DataFrame:
-    """All eight market pools as one report.
+                written: list[str] | None = None, weeks: Weeks = prices.COSTING_WEEKS,
+                markets: tuple[str, ...] = pools.POOL_MARKETS) -> DataFrame:
+    """The pools of ``markets``, all eight unless fewer are named, as one report.
 
-    The shared datasets are written under the shared folder first; their
+    The snapshot tables are read only for CA and DACH.  The shared datasets are written under the shared folder first; their
     folders are appended to ``written`` when it is given.
     """
     t = _tables(spark, root, tables)
@@ -375,15 +401,28 @@ def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None,
     # them side by side keeps the cluster busy.  The snapshot pools then take
     # the service pools' written steps and allergen changes.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        service_job = pool.submit(_service_inputs, t, True, written)
-        snapshot_job = pool.submit(_snapshot_inputs, t, None, True, written)
+        service_job = pool.submit(_service_inputs, t, True, written, weeks)
+        if not {"ca", "dach"} & set(markets):
+            return pools.recipe_pool(service_job.result(), None, markets)
+        snapshot_job = pool.submit(_snapshot_inputs, t, None, True, written, weeks)
         service, snapshot = service_job.result(), snapshot_job.result()
     snapshot = dataclasses.replace(snapshot, steps=service.steps, allergens=service.allergens)
-    return pools.recipe_pool(service, snapshot)
+    return pools.recipe_pool(service, snapshot, markets)
+
+
+def recipe_pool_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the recipe pool per country, as a stable summary of the report."""
+    written: list[str] = []
+    try:
+        counts = recipe_pool(spark, root, written=written).groupBy("country").count()
+        return session.materialize(spark, counts, "recipe_pool_counts")
+    finally:
+        session.remove_written(spark, written)
 
 
 def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None = None,
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, weeks: Weeks = prices.COSTING_WEEKS,
+                        markets: tuple[str, ...] = pools.POOL_MARKETS) -> DataFrame:
     """The recipe pool written for the dashboard as Parquet split by country, read back.
 
     The shared datasets this run wrote to build the pool are removed once the
@@ -392,7 +431,7 @@ def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None =
     out = out or session.fresh_output_dir(spark, "recipe_pool")
     written: list[str] = []
     try:
-        sinks.export_extract(recipe_pool(spark, root, tables, written), out, ["country"])
+        sinks.export_extract(recipe_pool(spark, root, tables, written, weeks, markets), out, ["country"])
     finally:
         session.remove_written(spark, written)
     return sinks.read_extract(spark, out, pools.POOL_SCHEMA)

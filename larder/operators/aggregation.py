@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from larder.functions.text import col
 
 
-def list_text(c: Column | str, sep: str) -> Column:
-    """All non-NULL values, repeats kept, sorted and joined with ``sep``."""
-    return F.concat_ws(sep, F.sort_array(F.collect_list(col(c))))
-
-
 def set_text(c: Column | str, sep: str) -> Column:
     """Distinct non-NULL values, sorted and joined with ``sep``."""
     return F.concat_ws(sep, F.sort_array(F.collect_set(col(c))))
@@ -56,17 +51,6 @@ class TupleList:
         return F.size(F.array_distinct(vals) if distinct else vals).cast("long")
 
 
-def paired_list_texts(cols: Sequence[Column | str], names: Sequence[str], sep: str,
-                      distinct: bool = False) -> list[Column]:
-    """One joined text per column, with all lists in the same (sorted) row order.
-
-    Each list skips its own NULL values, as separate ``collect_list`` calls
-    would.  With ``distinct`` repeated tuples are listed once.
-    """
-    rows = TupleList(cols, distinct)
-    return [rows.text(i, sep).alias(n) for i, n in enumerate(names)]
-
-
 def _field_getter(name: str):
     # A one-argument function, so ``transform`` passes only the element.
     def get(s: Column) -> Column:

@@ -29,10 +29,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return cond
 
 
-# Most groups whose maxima may be broadcast back (a few MB of keys and values).
-BROADCAST_GROUP_LIMIT = 100_000
-
-
 def keep_top_rank(df: DataFrame, keys: Sequence[str], value: str,
                   broadcast_maxima: bool = False) -> DataFrame:
     """Rows whose ``value`` is the greatest non-NULL value of their ``keys`` group.
@@ -57,21 +53,14 @@ def latest_snapshot(df: DataFrame, instance: str = "instance",
                     instances: Sequence[str] | None = None) -> DataFrame:
     """The whole newest import of each instance (not the newest row per id).
 
-    There are few instances, and a join shuffled by instance would put each
-    instance's rows in one task, so the per-instance maxima are broadcast
-    instead.  With ``instances`` the rows are narrowed to those instances and
-    the maxima have at most that many rows.  Without it the number of
-    instances is counted first (one small aggregate over two columns) and the
-    maxima are broadcast only under :data:`BROADCAST_GROUP_LIMIT`; above it
-    Spark plans the join from measured sizes, with skewed partitions split by
-    adaptive execution.
+    With ``instances`` the rows are narrowed to those instances; the maxima then
+    have at most that many rows and are broadcast.  Without it Spark plans the
+    join from measured sizes and splits an instance that fills a partition.
     """
     if instances is not None:
         return keep_top_rank(df.where(F.col(instance).isin(*instances)), [instance], stamp,
                              broadcast_maxima=True)
-    groups = df.select(instance).distinct().limit(BROADCAST_GROUP_LIMIT + 1).count()
-    return keep_top_rank(df, [instance], stamp,
-                         broadcast_maxima=groups <= BROADCAST_GROUP_LIMIT)
+    return keep_top_rank(df, [instance], stamp)
 
 
 def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str = "o") -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.predicates import (
     allow_values,
-    conditional_rule,
     contains_none,
     deny_values,
     exclude_patterns,

@@ -6,18 +6,21 @@ settings that are unset, so a cluster's own configuration always wins.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Defaults applied when the session has no value of its own.  AQE re-plans
 # joins with the real shuffle sizes (a small side becomes a broadcast) and
-# splits skewed partitions, which is what keeps the staple ingredient, held by
-# a large share of all picklist lines, from landing in one task.
+# splits skewed partitions.  The costing reports group by the code that they
+# join on, so the staple ingredient's partition is split only if Spark may add
+# a shuffle for it, which forceOptimizeSkewedJoin allows.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
@@ -40,6 +43,10 @@ def tune(spark: SparkSession) -> SparkSession:
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
 
 
+# Holds the partition count that size_shuffles set last.
+SIZED_HERE = "spark.larder.sizedShufflePartitions"
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (0 if absent), from file-system metadata."""
     jvm = spark.sparkContext._jvm
@@ -51,27 +58,31 @@ def path_bytes(spark: SparkSession, path: str) -> int:
 def size_shuffles(spark: SparkSession, input_bytes: int) -> int | None:
     """Start with one shuffle partition per 128 MB of input, if the session sets no count.
 
-    Returns the count set, or ``None`` when the session already has one (a
-    cluster's or caller's setting always wins).  Never fewer partitions than
-    the cluster's default parallelism.
+    Returns the count set, or ``None`` when the caller has set one, which always
+    wins.  A count that an earlier job set here is replaced, so each job's input
+    decides.  Never fewer partitions than the cluster's default parallelism.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+    now = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if now is not None and now != spark.conf.get(SIZED_HERE, None):
         return None
     per = INPUT_BYTES_PER_SHUFFLE_PARTITION
     n = max(spark.sparkContext.defaultParallelism, -(-input_bytes // per))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set(SIZED_HERE, str(n))
     return n
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext's checkpoint folder, then to a folder under
-    the SQL warehouse, which is also shared storage on a cluster.  The chosen
-    folder is registered as the checkpoint folder when none is set yet.
+    Falls back to the SparkContext's checkpoint folder.  With neither, a local
+    session gets a folder under its SQL warehouse; on a cluster that could be one
+    machine's disk, so the call fails instead.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_larder_checkpoints"
@@ -98,7 +109,9 @@ def materialize(spark: SparkSession, df, name: str, partition_by=(),
     path = fresh_output_dir(spark, name)
     if written is not None:
         written.append(path)
-    writer = df.write.mode("overwrite")
+    # Rows of one value are brought together, so each task writes few files; a
+    # large value is split over several tasks.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -104,6 +104,14 @@ SNAP_SKUS = _struct(("id", L), ("code", S), ("display_name", S), ("status", S),
 SNAP_LABELS = _struct(("id", L), ("name", S), *_SNAP)
 SNAP_LABEL_MAP = _struct(("recipe_id", L), ("label_id", L), *_SNAP)
 
+# Tables that are stored together in snap_details, by their rows' kind.
+DETAIL_KINDS = {
+    "snap_costs": "cost", "snap_nutrition": "nutrition", "snap_product_types": "product_type",
+    "snap_preferences": "preference", "snap_preference_map": "preference_map",
+    "snap_hq_tags": "hq_tag", "snap_hq_tag_map": "hq_tag_map",
+    "snap_tags": "tag", "snap_tag_map": "tag_map",
+}
+
 TABLES: dict[str, T.StructType] = {
     "recipes": RECIPES,
     "picklist": PICKLIST,

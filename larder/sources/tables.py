@@ -10,26 +10,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from larder.sources.schemas import TABLES
+from larder.sources.schemas import DETAIL_KINDS, TABLES
+
+
+CATALOG = "catalog:"
 
 
 def table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")
+    return os.path.join(root, f"{'snap_details' if name in DETAIL_KINDS else name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    ``root`` is a folder, or ``catalog:<schema>`` for tables of that catalog schema.
+    A missing table raises Spark's error, never an empty result.
+    """
     if name not in TABLES:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with the schema of ``name``, for absent optional inputs."""
-    return spark.createDataFrame([], TABLES[name])
+    schema = TABLES[name]
+    kind = DETAIL_KINDS.get(name)
+    if root.startswith(CATALOG):
+        stored = "snap_details" if kind else name
+        df = spark.read.table(f"{root.removeprefix(CATALOG)}.{stored}")
+    else:
+        columns = T.StructType([*schema, T.StructField("kind", T.StringType())]) if kind else schema
+        df = spark.read.schema(columns).parquet(table_path(root, name))
+    if kind:
+        df = df.where(F.col("kind") == kind)
+    return df.select(*(F.col(f.name).cast(f.dataType) for f in schema))
 
 
 class Tables:
@@ -54,18 +67,6 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def get_or_empty(self, name: str) -> DataFrame:
-        """The table if given or present on disk, else an empty one of its schema."""
-        if name in self._cache:
-            return self._cache[name]
-        if self.root is not None:
-            try:
-                return self.get(name)
-            except AnalysisException:
-                pass
-        self._cache[name] = empty_table(self.spark, name)
-        return self._cache[name]
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

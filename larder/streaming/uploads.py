@@ -41,7 +41,7 @@ def start_inactive_sku_sheet(spark: SparkSession, upload_dir: str, sheet_dir: st
     With ``available_now`` the query processes every upload present and stops,
     which suits a scheduled refresh; otherwise it keeps running.
     """
-    writer = (inactive_sku_stream(spark, upload_dir).writeStream
+    writer = (sinks.escape_text(inactive_sku_stream(spark, upload_dir)).writeStream
               .format("csv").options(**sinks.CSV_OPTIONS)
               .outputMode("append")
               .option("checkpointLocation", checkpoint_dir)

@@ -66,13 +66,10 @@ def test_named_instances_are_narrowed_and_broadcast(spark):
     assert "BroadcastHashJoin" in _plan(got)
 
 
-def test_counted_instances_give_the_same_rows_over_or_under_the_limit(spark, monkeypatch):
-    df = _snapshot_rows(spark)
-    under = sorted(r.id for r in ranking.latest_snapshot(df).collect())
-    monkeypatch.setattr(ranking, "BROADCAST_GROUP_LIMIT", 2)
-    over = ranking.latest_snapshot(df)
-    assert sorted(r.id for r in over.collect()) == under == [2, 3, 4, 6, 7]
-    assert "broadcast" not in over._jdf.queryExecution().logical().toString().lower()
+def test_newest_import_of_all_instances_is_left_to_the_planner(spark):
+    got = ranking.latest_snapshot(_snapshot_rows(spark))
+    assert sorted(r.id for r in got.collect()) == [2, 3, 4, 6, 7]
+    assert "broadcast" not in got._jdf.queryExecution().logical().toString().lower()
 
 
 def test_top_rank_keeps_ties_and_all_null_groups(spark):

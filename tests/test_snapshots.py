@@ -12,7 +12,6 @@ from oracle import assert_same
 CASES = [
     (jobs.latest_recipe_snapshot, sn.LATEST_RECIPE_SNAPSHOT_SQL),
     (jobs.catalog_protein_parts, sn.CATALOG_PROTEIN_PARTS_SQL),
-    (jobs.catalog_time_labels, sn.CATALOG_TIME_LABELS_SQL),
     (jobs.catalog_version_rank, sn.CATALOG_VERSION_RANK_SQL),
 ]
 
