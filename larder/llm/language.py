@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.rows import bounded_sample
+
 #: Longest run of bytes that the network reads before its state starts anew.
 WINDOW = 64
 UNKNOWN = "und"
@@ -171,12 +173,12 @@ def fit_languages(labelled: DataFrame, per_language: int = 300, max_languages: i
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
     rows = rows.where(F.length("text").between(20, max_chars))
-    languages = [row["lang"] for row in rows.groupBy("lang").count()
-                 .orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
+    languages = {row["lang"]: row["count"] for row in rows.groupBy("lang").count()
+                 .orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
     sample = []
-    for language in sorted(languages):
-        sample += (rows.where(F.col("lang") == language).withColumn("_h", F.xxhash64("text"))
-                   .orderBy("_h").limit(per_language).collect())
+    for language, count in sorted(languages.items()):
+        own = rows.where(F.col("lang") == language)
+        sample += bounded_sample(own, count, per_language, "text").collect()
     if not sample:
         return None
     network = ByteNetwork(sorted(languages))

@@ -6,8 +6,6 @@ lost executor costs a re-read and never a wrong or partial result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -40,6 +38,17 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str],
             .withColumn(position, F.col("_start") + within).drop("_part", "_start"))
 
 
+def bounded_sample(df: DataFrame, rows: int, most: int, identity: str) -> DataFrame:
+    """At most ``most`` of the ``rows`` rows of ``df``, chosen by a hash of the column ``identity``.
+
+    A cut on the hash leaves little more than ``most`` rows before the final
+    limit, so what tasks send on doesn't grow with their number.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(identity), 11) / float(1 << 53)
+    share = (1.2 * most + 50) / max(rows, 1)
+    return df.where(chance < share).orderBy(chance, identity).limit(most)
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Connected components of the undirected ``links`` (columns ``a`` and ``b``).
 
@@ -73,7 +82,3 @@ def _relink(edges: DataFrame, larger: bool) -> DataFrame:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = least.select("a", F.col("m").alias("b"))
     return joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(own).where("a <> b")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.rows import bounded_sample
 from larder.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -178,8 +179,8 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, lear
     texts = docs.select("doc_id", "text").where("text is not null")
     present = usable.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     totals = {row["toxic"]: row["count"] for row in present.groupBy("toxic").count().collect()}
-    chosen = [row for label in (0, 1) for row in present.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()]
+    chosen = [row for label, count in sorted(totals.items())
+              for row in bounded_sample(present.where(F.col("toxic") == label), count, per_class, "doc_id").collect()]
     sampled = Counter(row["toxic"] for row in chosen)
     # At most 2 * per_class pairs of numbers.
     sample = F.broadcast(spark.createDataFrame([tuple(r) for r in chosen], "doc_id long, toxic int"))
