@@ -186,6 +186,8 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
              .withColumn("root", F.coalesce("root", "node")))
     smallest = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
     found = found.join(smallest, "root").select("set_key", "component_id", F.col("root").alias("component_key"))
+    # Written apart from the join below, so that a set with very many copies can be split there.
+    found = materialize(spark, found, "set_components")
     return (rows.select("doc_id", "n_shingles", "set_key", "text_key").join(found, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     "component_key", "text_key")

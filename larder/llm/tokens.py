@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import fresh_output_dir
+from larder.session import fresh_output_dir, materialize
 
 # Words that a worker process remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
@@ -165,6 +165,8 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, cache: st
 
     counted = (spark.read.schema(COUNTS_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
                .groupBy("content").agg(F.first("n_tokens").alias("n_tokens")))
+    # Written apart from the join below, so that a text with very many copies can be split there.
+    counted = materialize(spark, counted, "counted")
     return (texts.select("doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
             .join(counted, "content").select("doc_id", "n_bytes", "n_tokens",
                                              (F.col("n_tokens") > limit).alias("over_limit")))

@@ -141,6 +141,8 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
     smallest = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
     found = found.join(smallest, "root").select(
         "copy", "component_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+    # Written apart from this join, so that a vector with very many copies can be split in it.
+    found = materialize(spark, found, "vector_components")
     return (rows.select("vec_id", "copy").join(found, "copy", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
