@@ -58,18 +58,22 @@ def path_bytes(spark: SparkSession, path: str) -> int:
 def size_shuffles(spark: SparkSession, input_bytes: int) -> int | None:
     """Start with one shuffle partition per 128 MB of input, if the session sets no count.
 
-    Returns the count set, or ``None`` when the caller has set one, which always
-    wins.  A count that an earlier job set here is replaced, so each job's input
-    decides.  Never fewer partitions than the cluster's default parallelism.
+    Returns the count that the input needs, never below the cluster's default
+    parallelism, or ``None`` when the caller has set one, which always wins.  A
+    count that an earlier job set here is replaced, so each job's input decides.
+    Where the default parallelism is enough, Spark's own default stays in place.
     """
-    now = spark.conf.get("spark.sql.shuffle.partitions", None)
+    key = "spark.sql.shuffle.partitions"
+    now = spark.conf.get(key, None)
     if now is not None and now != spark.conf.get(SIZED_HERE, None):
         return None
-    per = INPUT_BYTES_PER_SHUFFLE_PARTITION
-    n = max(spark.sparkContext.defaultParallelism, -(-input_bytes // per))
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    spark.conf.set(SIZED_HERE, str(n))
-    return n
+    spark.conf.unset(key)
+    spark.conf.unset(SIZED_HERE)
+    needed, least = -(-input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION), spark.sparkContext.defaultParallelism
+    if needed > least:
+        spark.conf.set(key, str(needed))
+        spark.conf.set(SIZED_HERE, str(needed))
+    return max(needed, least)
 
 
 def shared_dir(spark: SparkSession) -> str:
