@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from larder.session import fresh_output_dir, materialize
 
 # Words that a worker process remembers before it starts anew.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_CORES = 500_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_CORES = 750_000
 COUNTS_SCHEMA = "content string, tokenizer string, n_tokens long"
 
 
