@@ -28,8 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_copies.drop_near_copies(spark, docs)
+    """One document of each group of near copies, which share most runs of five words.
+
+    Shorter runs would also join different documents that use the same phrases."""
+    return near_copies.drop_near_copies(spark, docs, words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -86,7 +86,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def linked_texts(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate documents and their components."""
-    linked = near_copies.link_texts(spark, read(spark, root, "documents"))
+    linked = near_copies.link_texts(spark, read(spark, root, "documents"), words=2)
     return linked.select("doc_id", "n_shingles", "component_id", "kept")
 
 

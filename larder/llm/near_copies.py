@@ -1,7 +1,7 @@
 """Near-duplicate texts by SetSketch registers.
 
-A text is the set of its word pairs.  Each register of its sketch keeps the
-smallest of the pairs' exponential random values on a logarithmic scale, so
+A text is the set of its runs of a few words.  Each register of its sketch keeps
+the smallest of the runs' exponential random values on a logarithmic scale, so
 sketches of parts merge into that of the whole, and two texts agree in a
 register about as often as their sets overlap.  Bands of registers bring
 similar texts together, a joint likelihood estimate drops most other pairs,
@@ -11,7 +11,7 @@ and the full sets decide.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -114,14 +114,17 @@ def _text_key(text: Column) -> Column:
     return F.concat(*(F.hex(F.xxhash64(F.lit(seed), text)) for seed in (1, 2)))
 
 
-def _sketch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [shingles(text) for text in batch["text"]]
-        found = iter(sketches([s for s in sets if len(s)]))
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
-            "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None for s in sets],
-            "registers": [next(found).tobytes() if len(s) else None for s in sets]})
+def _sketch_rows(words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(text, words) for text in batch["text"]]
+            found = iter(sketches([s for s in sets if len(s)]))
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
+                "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None for s in sets],
+                "registers": [next(found).tobytes() if len(s) else None for s in sets]})
+
+    return sketch
 
 
 def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,8 +137,8 @@ def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "size": np.repeat(batch["n_shingles"].to_numpy(), BANDS)})
 
 
-def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Components of texts whose sets of word pairs overlap by at least ``percent``.
+def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: int = 2) -> DataFrame:
+    """Components of texts whose sets of runs of ``words`` words overlap by at least ``percent``.
 
     One row per document: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest id reachable by links, itself included), ``kept``
@@ -153,7 +156,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", _text_key(F.col("text")))
     rows = materialize(spark, texts.mapInPandas(
-        _sketch_rows, f"doc_id {kind}, text_key string, n_shingles long, set_key string, registers binary"), "sketches")
+        _sketch_rows(words), f"doc_id {kind}, text_key string, n_shingles long, set_key string, registers binary"), "sketches")
     sets = materialize(spark, rows.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"),
         F.min("registers").alias("registers"), F.min("n_shingles").alias("n_shingles"))
@@ -171,7 +174,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
     hubs = met.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
     hubs = hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     hubs = materialize(spark, hubs, "hub_pairs")
-    links = confirm(spark, hubs, sets, texts, percent)
+    links = confirm(spark, hubs, sets, texts, percent, words)
     roots = components(spark, links)
     apart = (met.join(roots, "node", "left").select("band", "node", "size", F.coalesce("root", "node").alias("root")))
     mixed = apart.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("band")
@@ -180,7 +183,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
     pairs = (side("a").join(side("b"), "band").where((F.col("root_a") < F.col("root_b")) & sizes)
              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
              .join(hubs, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirm(spark, pairs, sets, texts, percent))
+    links = links.unionByName(confirm(spark, pairs, sets, texts, percent, words))
 
     found = (sets.select("node", "set_key", "least_id").join(components(spark, links), "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
@@ -194,14 +197,14 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80, words: int = 2) -> DataFrame:
     """One row of each component of :func:`link_texts`: the one with the smallest id.
 
     Texts without words all stay.  Of repeated rows one stays; where all ids of a
     component are null, or the smallest belongs to several texts, one of them
     does.  The columns are those of ``docs``.
     """
-    linked = link_texts(spark, docs, percent).where("kept and component_key is not null")
+    linked = link_texts(spark, docs, percent, words).where("kept and component_key is not null")
     chosen = linked.groupBy("component_key").agg(F.min("text_key").alias("_text")).select("_text", "component_key")
     chosen = linked.join(chosen.drop("component_key"), F.col("text_key") == F.col("_text")).select(
         F.col("doc_id").alias("_id"), "_text").distinct()
@@ -212,7 +215,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     return first.unionByName(wordless).drop("_key")
 
 
-def confirm(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def confirm(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
+            words: int) -> DataFrame:
     """The ``pairs`` (nodes ``a`` and ``b``) whose full sets overlap by at least ``percent``."""
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -227,8 +231,8 @@ def confirm(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataF
             keep, last, own = [], None, None
             for a, text_a, text_b in zip(batch["a"], batch["ta"], batch["tb"]):
                 if a != last:
-                    last, own = a, shingles(text_a)
-                other = shingles(text_b)
+                    last, own = a, shingles(text_a, words)
+                other = shingles(text_b, words)
                 both = len(np.intersect1d(own, other, assume_unique=True))
                 keep.append(100 * both >= percent * (len(own) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from larder.llm import near_copies, rows, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +107,16 @@ def test_text_links_match_all_pairs(spark, documents):
     assert near_copies.link_texts(spark, documents.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_texts_that_share_only_word_pairs(spark):
+    words = [f"w{i}" for i in range(100)]
+    # Four changed words leave 91 of 107 pairs, but only 76 of 116 runs of five.
+    other = [f"x{i}" if i in (20, 40, 60, 80) else w for i, w in enumerate(words)]
+    near = [*words[:-1], "end"]
+    df = spark.createDataFrame(list(enumerate(map(" ".join, (words, other, near)))), "doc_id long, text string")
+    assert [r.kept for r in near_copies.link_texts(spark, df).orderBy("doc_id").collect()] == [True, False, False]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()) == [0, 1]
+
+
 def test_similarity_is_estimated_from_sketches():
     rng = np.random.default_rng(2)
     pool = rng.integers(0, 2**64, 3000, dtype=np.uint64)
