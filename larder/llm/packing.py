@@ -42,8 +42,9 @@ def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE) -> pd.Data
             if room and room[0][0] + length <= capacity:
                 used, first, many = heapq.heappop(room)
             else:
-                used, first, many = 0, sequences, left
-                sequences += left
+                # As few as hold all that is left: further pieces of this length go into them next.
+                used, first, many = 0, sequences, -(-left // (capacity // length))
+                sequences += many
             here = min(left, many)
             runs.append((length, rank, first, used))
             filled.append((used + length, first, here))

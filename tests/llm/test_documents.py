@@ -72,6 +72,22 @@ def test_lengths_pack_densely():
     assert tokens_in / (4096 * sequences) > 0.97
 
 
+@pytest.mark.parametrize("hot", [40, 300, 1000])
+def test_a_frequent_length_packs_densely(hot):
+    rng = np.random.default_rng(0)
+    histogram = Counter(np.minimum(4096, rng.lognormal(6, 1, 50_000).astype(int) + 1).tolist())
+    histogram[hot] += 25_000
+    runs = packing.pack_lengths(histogram)
+    after = runs.groupby("length")["rank"].shift(-1).fillna(runs.length.map(histogram)).astype(int)
+    used = Counter()
+    for run, many in zip(runs.itertuples(), after - runs["rank"]):
+        for sequence in range(run.sequence, run.sequence + many):
+            used[sequence] += run.length
+    tokens_in = sum(k * n for k, n in histogram.items())
+    assert sum(used.values()) == tokens_in and max(used.values()) <= packing.SEQUENCE
+    assert tokens_in / (packing.SEQUENCE * (max(used) + 1)) > 0.98
+
+
 def test_token_counts_and_their_cache(spark, odd_docs, tmp_path):
     import sentencepiece
     path = tokens.tokenizer_path(jobs.COUNT_MODEL)
