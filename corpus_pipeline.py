@@ -14,7 +14,7 @@ from larder.session import materialize
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a known language; those without a letter or text go."""
+    """Documents whose language can be predicted; only those without a letter or text go."""
     network = language.fit_languages(docs.where(~jobs.held_out(4, 2)))
     found = docs.withColumn("_language", language.predict_language(F.col("text"), network))
     return found.where(F.col("_language.lang_pred") != language.UNKNOWN).select(*docs.columns)
