@@ -14,8 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from larder.llm.rows import bounded_sample
+from larder.llm.rows import hash_share
 
 #: Longest run of bytes that the network reads before its state starts anew.
 WINDOW = 64
@@ -127,7 +128,8 @@ class ByteNetwork:
         square = {name: np.zeros_like(w) for name, w in self.weights.items()}
         losses = []
         for step in range(1, steps + 1):
-            target = np.arange(batch) % len(pools)
+            # Where a batch is too small for all languages, the next one goes on with the others.
+            target = (np.arange(batch) + step * batch) % len(pools)
             windows = np.stack([pools[k][:, rng.integers(pools[k].shape[1])] for k in target], axis=1)
             loss, slopes = self.gradients(windows, target)
             losses.append(loss)
@@ -162,26 +164,29 @@ def windows_of(text: bytes) -> np.ndarray:
     return np.pad(data, (0, columns * WINDOW - len(data))).reshape(columns, WINDOW).T
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 300, max_languages: int = 64,
-                  max_chars: int = 20_000) -> ByteNetwork | None:
+def fit_languages(labelled: DataFrame, per_language: int = 300, max_chars: int = 20_000) -> ByteNetwork | None:
     """Train a network on ``text`` and ``lang`` of the labelled rows.
 
-    The sample is bounded: at most ``per_language`` texts of each of the
-    ``max_languages`` most frequent languages, chosen by a hash of the text, and
-    only texts of 20 to ``max_chars`` characters.  Returns ``None`` if no row
-    can be learned from.
+    Every language with a labelled text is learned, from at most ``per_language``
+    texts chosen by a hash of the text.  They have 20 to ``max_chars`` characters;
+    a language without such texts is learned from the first ``max_chars`` characters
+    of its others.  Returns ``None`` if no row can be learned from.
     """
-    rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    rows = rows.where(F.length("text").between(20, max_chars))
-    languages = {row["lang"]: row["count"] for row in rows.groupBy("lang").count()
-                 .orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
-    sample = []
-    for language, count in sorted(languages.items()):
-        own = rows.where(F.col("lang") == language)
-        sample += bounded_sample(own, count, per_language, "text").collect()
+    rows = labelled.where("lang is not null and text <> ''").select(
+        "text", "lang", F.length("text").between(20, max_chars).alias("fits"), hash_share("text").alias("chance"))
+    # One row per language.
+    pools = (rows.groupBy("lang", "fits").agg(F.count(F.lit(1)).alias("n"), F.min("chance").alias("least"))
+             .groupBy("lang").agg(F.max(F.struct("fits", "n", "least")).alias("pool")).select("lang", "pool.*"))
+    # The cut leaves little more than the sample to rank, and at least one text of each language.
+    cut = F.greatest((1.2 * per_language + 50) / F.col("n"), "least")
+    order = Window.partitionBy("lang").orderBy("chance", "text")
+    sample = (rows.join(F.broadcast(pools), ["lang", "fits"]).where(F.col("chance") <= cut)
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+              .select("lang", "rank", F.substring("text", 1, max_chars).alias("text")).collect())
     if not sample:
         return None
-    network = ByteNetwork(sorted(languages))
+    sample.sort(key=lambda row: (row["lang"], row["rank"]))
+    network = ByteNetwork(sorted({row["lang"] for row in sample}))
     network.train([row["text"] for row in sample], [row["lang"] for row in sample])
     return network
 

@@ -6,7 +6,7 @@ lost executor costs a re-read and never a wrong or partial result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,13 +38,18 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str],
             .withColumn(position, F.col("_start") + within).drop("_part", "_start"))
 
 
+def hash_share(identity: str) -> Column:
+    """A number from 0 to 1, evenly spread, that only depends on the column ``identity``."""
+    return F.shiftrightunsigned(F.xxhash64(identity), 11) / float(1 << 53)
+
+
 def bounded_sample(df: DataFrame, rows: int, most: int, identity: str) -> DataFrame:
     """At most ``most`` of the ``rows`` rows of ``df``, chosen by a hash of the column ``identity``.
 
     A cut on the hash leaves little more than ``most`` rows before the final
     limit, so what tasks send on doesn't grow with their number.
     """
-    chance = F.shiftrightunsigned(F.xxhash64(identity), 11) / float(1 << 53)
+    chance = hash_share(identity)
     share = (1.2 * most + 50) / max(rows, 1)
     return df.where(chance < share).orderBy(chance, identity).limit(most)
 

@@ -180,6 +180,15 @@ def test_network_learns_languages(spark):
     assert language.fit_languages(df.limit(0)) is None
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages of one letter each; the last has only a short text.
+    made = [(chr(0x4E00 + 97 * k) * 30, f"l{k:02}") for k in range(70) for _ in range(2)] + [("short", "zz")]
+    network = language.fit_languages(spark.createDataFrame(made, "text string, lang string"))
+    assert network.languages == sorted({lang for _, lang in made})
+    found = network.document_probabilities([text.encode() for text, _ in made]).argmax(axis=1)
+    assert np.mean([network.languages[k] == lang for k, (_, lang) in zip(found, made)]) > 0.9
+
+
 def test_gradients_match_differences():
     network = language.ByteNetwork(["a", "b", "c"], hidden=3)
     network.weights = {k: w.astype(float) for k, w in network.weights.items()}
