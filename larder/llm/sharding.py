@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.rows import number_rows
+from larder.session import materialize
 
 BITS = 5
 
@@ -48,21 +49,17 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def _ordinal(docs: DataFrame, column: str) -> Column:
-    """A number in the order of the column's values: itself, or for text the first
-    six bytes behind the beginning that all values share."""
-    if docs.schema[column].dataType.typeName() != "string":
-        return F.col(column).cast("double")
-    first, last = docs.agg(F.min(column), F.max(column)).first()
-    first, last = (first or "").encode(), (last or "").encode()
-    same = next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
-    six = F.substring(F.rpad(F.hex(F.col(column)), 2 * same + 12, "0"), 2 * same + 1, 12)
-    return F.conv(six, 16, 10).cast("double")
+def _number_texts(spark: SparkSession, docs: DataFrame, column: str, number: str) -> DataFrame:
+    """``docs`` with the place of each text among the sorted distinct values of ``column``; null stays null."""
+    values = docs.select(column).where(F.col(column).isNotNull()).distinct()
+    # Written, so that the join knows how small the table of values is.
+    values = materialize(spark, number_rows(spark, values, [column], number), "values")
+    return docs.join(values, column, "left").select(*docs.columns, number)
 
 
 def curve_place(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
-    """The documents' places on the curve.  Nulls form the lowest step of a dimension."""
-    numbers = [_ordinal(docs, column) for column in dimensions]
+    """The documents' places on the curve of numeric columns.  Nulls form the lowest step of a dimension."""
+    numbers = [F.col(column).cast("double") for column in dimensions]
     marks = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = docs.agg(*(F.percentile_approx(n, marks, 10_000) for n in numbers)).first()
 
@@ -85,7 +82,12 @@ def assign_shards(spark: SparkSession, docs: DataFrame, dimensions: list[str], s
     interchangeable.  An empty table gives an empty result; columns named
     ``shard`` or ``slot`` are replaced.
     """
-    docs = docs.withColumn("_curve", curve_place(docs, dimensions))
+    numbers = []
+    for i, column in enumerate(dimensions):
+        if docs.schema[column].dataType.typeName() == "string":
+            docs, column = _number_texts(spark, docs, column, f"_number{i}"), f"_number{i}"
+        numbers.append(column)
+    docs = docs.withColumn("_curve", curve_place(docs, numbers)).drop(*(n for n in numbers if n not in dimensions))
     placed = number_rows(spark, docs, ["_curve", *tie_breakers], "_place")
     total = placed.count()
     shard = F.floor((F.col("_place") * shards) / F.lit(max(total, 1)).cast("decimal(20,0)")).cast("int")

@@ -147,6 +147,14 @@ def test_shards_are_even(spark, odd_docs):
     assert sharding.assign_shards(spark, docs.limit(0), ["source", "n"], 4, ["doc_id"]).count() == 0
 
 
+def test_long_common_beginnings_are_told_apart(spark):
+    sources = ["common_crawl_2019", "common_crawl_2020", "wikipedia"]
+    docs = spark.createDataFrame([(i, sources[i % 3], 1) for i in range(90)], "doc_id long, source string, n long")
+    got = sharding.assign_shards(spark, docs, ["source", "n"], 3, ["doc_id"])
+    assert got.columns == [*docs.columns, "shard", "slot"]
+    assert got.select("shard", "source").distinct().count() == 3
+
+
 def test_pages_are_judged(spark):
     rules = [urls.HostRule("net", "/", "block"), urls.HostRule("example.net", "/en/", "allow")]
     cases = {"http://A.Example.NET/en/1?q": ("a.example.net", "/en/1", "example.net/en/", "allow"),
