@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, mixing, near_copies, packing, quality, sharding, tokens, toxicity, vectors
+from larder.llm import (
+    language, mixing, near_copies, packing, phrases, quality, sharding, tokens, toxicity, vectors)
 
 COUNT_MODEL = "piece_bpe_32k.model"
 PACK_MODEL = "word_bpe_49k.json"
@@ -99,3 +100,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.assign_shards(spark, docs, ["lang", "source", "size"], SHARDS, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mined_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.mine_phrases(spark, read(spark, root, "documents"))

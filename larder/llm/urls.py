@@ -95,12 +95,17 @@ def build_filter(hashes: DataFrame, blocks: int) -> np.ndarray:
     return words
 
 
-def maybe_listed(hashed: Column, words: np.ndarray) -> Column:
+def in_filter(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """False for hashes that are certainly not in the filter."""
+    at, mask = _bits(hashes, len(words) // BLOCK_WORDS)
+    return ((words[at] & mask) == mask).all(axis=1)
+
+
+def maybe_listed(hashed: Column, words: np.ndarray) -> Column:
+    """:func:`in_filter` for a column."""
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            at, mask = _bits(batch.to_numpy(), len(words) // BLOCK_WORDS)
-            yield pd.Series(((words[at] & mask) == mask).all(axis=1))
+            yield pd.Series(in_filter(batch.to_numpy(), words))
 
     return F.pandas_udf(look_up, "boolean")(hashed)
 
