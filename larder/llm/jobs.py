@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
-    language, mixing, near_copies, packing, phrases, quality, sharding, tokens, toxicity, vectors)
+    language, mixing, near_copies, neighbours, packing, phrases, quality, sharding, tokens, toxicity, vectors)
 
 COUNT_MODEL = "piece_bpe_32k.model"
 PACK_MODEL = "word_bpe_49k.json"
@@ -105,3 +105,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def mined_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
     return phrases.mine_phrases(spark, read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_vectors(spark, read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

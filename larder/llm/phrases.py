@@ -29,9 +29,9 @@ from larder.session import materialize
 END = b"."
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz ........." )
 # Text that a task counts before it sends its stripes on.
-COUNTED_BYTES = 24_000_000
+COUNTED_BYTES = 10_000_000
 # A stripe is split by its next words into so many parts, which tasks merge apart.
-PARTS = 64
+PARTS = 16
 # The filter of frequent pairs has 64 bytes a block, 32 MB at most.
 MOST_BLOCKS = 1 << 19
 STRIPES = "lang string, prefix string, part int, words string, counts binary"
