@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
-    language, mixing, near_copies, neighbours, packing, phrases, quality, sharding, tokens, toxicity, vectors)
+    alignment, language, mixing, near_copies, neighbours, packing, phrases, quality, sharding, tokens, toxicity,
+    vectors)
 
 COUNT_MODEL = "piece_bpe_32k.model"
 PACK_MODEL = "word_bpe_49k.json"
@@ -110,3 +111,9 @@ def mined_phrases(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_vectors(spark, read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Links between the tokens of a byte-level and a sentencepiece tokenizer in every document."""
+    paths = map(tokens.tokenizer_path, ("byte_bpe_50k.json", COUNT_MODEL))
+    return alignment.align_tokenizers(spark, read(spark, root, "documents"), *paths)
