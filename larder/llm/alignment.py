@@ -13,6 +13,7 @@ chunks that hold it and not with the documents.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,15 +24,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import materialize
 
 # Bytes of text in a chunk, and in the slices of it whose pairs are told apart by document.
-CHUNK_BYTES, SLICE_BYTES = 12_000_000, 500_000
-# Words that are encoded in one call.
-LINE_WORDS = 200
+CHUNK_BYTES, SLICE_BYTES = 3_000_000, 500_000
+# Words that are encoded as one line, and lines that are encoded in one call.
+LINE_WORDS, ENCODED_LINES = 200, 20
+# Words that are aligned together.
+ALIGNED_WORDS = 20_000
 
 
 class Side(NamedTuple):
@@ -68,6 +72,8 @@ def sides(path_a: str, path_b: str) -> tuple[Side, Side, np.ndarray]:
     import sentencepiece
     from tokenizers import Tokenizer
 
+    # A task encodes on its own core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     first = Tokenizer.from_file(path_a)
     first.encode_special_tokens = True
     letters = byte_letters()
@@ -101,9 +107,13 @@ class Aligned(NamedTuple):
 def _tokens(side: Side, lines: list[str], words: int) -> tuple[np.ndarray, np.ndarray] | None:
     """Ids of all ``lines`` and the place of the word that each belongs to.  Lines after
     the first ``words`` words are texts of their own.  None if words are not kept apart."""
-    found = side.encode(lines)
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
+    counts, ids = [], []
+    # A few lines at a time: the encoders' own results take far more room than the ids.
+    for i in range(0, len(lines), ENCODED_LINES):
+        found = side.encode(lines[i:i + ENCODED_LINES])
+        counts += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+    counts, ids = np.array(counts, np.int64), np.concatenate([np.zeros(0, np.int64), *ids])
     joined = -(-words // LINE_WORDS)
     begins = side.data[side.starts[ids]] == 32
     in_words = counts[:joined].sum()
@@ -165,6 +175,19 @@ def align(a: Side, b: Side, words: list[str], whole: list[str]) -> Aligned:
     return Aligned(valid, sizes, groups, links[np.argsort(links[:, 0], kind="stable")])
 
 
+def align_in_turn(a: Side, b: Side, words: list[str], whole: list[str]) -> Aligned:
+    """:func:`align` for some words at a time and then for each of ``whole``, which may be long."""
+    turns = [(words[i:i + ALIGNED_WORDS], []) for i in range(0, len(words), ALIGNED_WORDS)] + [([], [x]) for x in whole]
+    found, links, before = [], [np.zeros((0, 4), np.int32)], 0
+    for turn in turns:
+        some = align(a, b, *turn)
+        links.append((some.links + [before, 0, 0, 0]).astype(np.int32))
+        found.append(some[:3])
+        before += len(some.valid)
+    valid, sizes, groups = zip(*found) if found else ([np.zeros(0, bool)], [np.zeros((0, 4), np.int64)], [pa.array([], pa.string())])
+    return Aligned(np.concatenate(valid), np.concatenate(sizes), pa.concat_arrays(groups), np.concatenate(links))
+
+
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), values)
 
@@ -202,7 +225,7 @@ def _align_chunk(a: Side, b: Side, same: np.ndarray, chunk: int, ids: list, text
     words, others = np.unique(codes[np.repeat(fits, np.diff(starts))]), np.flatnonzero(~fits & filled)
     number = np.zeros(len(different), np.int64)
     number[words] = np.arange(len(words))
-    aligned = align(a, b, [different[i] for i in words], texts.take(pa.array(others)).to_pylist())
+    aligned = align_in_turn(a, b, [different[i] for i in words], texts.take(pa.array(others)).to_pylist())
     own = np.zeros(len(texts), np.int64)
     own[others] = len(words) + np.arange(len(others))
     many = np.where(fits, np.diff(starts), filled).astype(np.int64)
@@ -223,7 +246,7 @@ def _align_chunk(a: Side, b: Side, same: np.ndarray, chunk: int, ids: list, text
     # Links name a one-to-one pair by the first side's id, and others by their place behind these.
     place, id_a, id_b, times = aligned.links.T
     regular = same[id_a] == id_b
-    pairs, named = np.unique((id_a << 32 | id_b)[~regular], return_inverse=True)
+    pairs, named = np.unique((id_a.astype(np.int64) << 32 | id_b)[~regular], return_inverse=True)
     links = id_a.copy()
     links[~regular] = named + len(same)
     link_starts = np.searchsorted(place, np.arange(len(aligned.valid) + 1))
@@ -239,17 +262,19 @@ def _align_chunk(a: Side, b: Side, same: np.ndarray, chunk: int, ids: list, text
         linked = np.unique(text_word[row] // len(aligned.valid) * len(documents) + links[at])
         documents += np.bincount(linked % len(documents), minlength=len(documents))
 
-    of_text = of_text.astype("<i4")
     yield pd.DataFrame({"chunk": chunk, "doc_id": ids, **dict(zip(("n_a", "n_b", "n_groups", "n_links"), sizes.T)),
-                        "groups_sha256": digests, "words": [of_text[i:j].tobytes() for i, j in zip(starts, starts[1:])]})
-    yield pd.DataFrame({"chunk": [chunk], "groups_sha256": [None], "one_to_one": [documents[:len(same)].astype("<i4").tobytes()],
-                        "pairs": [pairs.tobytes()], "documents": [documents[len(same):].astype("<i4").tobytes()],
-                        "starts": [link_starts.tobytes()], "links": [links.astype("<i4").tobytes()],
-                        "times": [times.tobytes()]})
+                        "groups_sha256": digests, "words": [_packed(of_text[i:j]) for i, j in zip(starts, starts[1:])]})
+    yield pd.DataFrame({"chunk": [chunk], "groups_sha256": [None], "one_to_one": [_packed(documents[:len(same)])],
+                        "pairs": [_packed(pairs, "<i8")], "documents": [_packed(documents[len(same):])],
+                        "starts": [_packed(link_starts)], "links": [_packed(links)], "times": [_packed(times)]})
+
+
+def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
+    return zstandard.compress(numbers.astype(kind).tobytes(), 1)
 
 
-def _read(data: bytes, kind: str = "<i8") -> np.ndarray:
-    return np.frombuffer(data, kind).astype(np.int64)
+def _read(data: bytes, kind: str = "<i4") -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind).astype(np.int64)
 
 
 def align_tokenizers(spark: SparkSession, docs: DataFrame, path_a: str, path_b: str,
@@ -295,15 +320,15 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, path_a: str, path_b:
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = 0
         for batch in batches:
-            total = sum((_read(x, "<i4") for x in batch["one_to_one"]), total)
+            total = sum((_read(x) for x in batch["one_to_one"]), total)
         if not np.isscalar(total):
             yield pd.DataFrame({"a": np.flatnonzero(total), "n": total[total > 0]})
 
     def other_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, pairs, documents in zip(batch["chunk"], batch["pairs"], batch["documents"]):
-                pairs = _read(pairs)
-                yield pd.DataFrame({"chunk": chunk, "at": np.arange(len(pairs)), "pair": pairs, "n": _read(documents, "<i4")})
+                pairs = _read(pairs, "<i8")
+                yield pd.DataFrame({"chunk": chunk, "at": np.arange(len(pairs)), "pair": pairs, "n": _read(documents)})
 
     # Neither has more rows than the first vocabulary has ids.
     regular = (whole.select("one_to_one").mapInPandas(vectors, "a long, n long").groupBy("a").agg(F.sum("n").alias("n"))
@@ -324,13 +349,13 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, path_a: str, path_b:
         n = np.zeros(len(same) + len(counted), np.int64)
         n[:len(same)] = one_to_one
         n[len(same) + counted["at"].to_numpy()] = counted["n"]
-        first = np.concatenate([np.arange(len(same)), _read(chunk["pairs"]) >> 32])
-        links, times = _read(chunk["links"], "<i4"), _read(chunk["times"])
+        first = np.concatenate([np.arange(len(same)), _read(chunk["pairs"], "<i8") >> 32])
+        links, times = _read(chunk["links"]), _read(chunk["times"])
         per_link = np.column_stack([times * (n[links] == best[first[links]]), times * n[links]])
         running = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(per_link, axis=0)])
         starts = _read(chunk["starts"])
         per_word = running[starts[1:]] - running[starts[:-1]]
-        sums = np.array([per_word[np.frombuffer(x, "<i4")].sum(axis=0) for x in rows["words"]]).reshape(-1, 2)
+        sums = np.array([per_word[_read(x)].sum(axis=0) for x in rows["words"]]).reshape(-1, 2)
         return rows[out[:-2]].assign(n_best=sums[:, 0], count_sum=sums[:, 1])
 
     out = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
