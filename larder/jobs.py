@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import session
 from larder.plans import missing_prices as mp
-from larder.plans import picklists, pools, prices, recipes, skus, snapshots
+from larder.plans import actions, picklists, pools, prices, recipes, skus, snapshots
 from larder.sources import sinks
 from larder.sources.schemas import TABLES
 from larder.sources.tables import CATALOG, Tables, table_path
@@ -410,6 +410,37 @@ def recipe_pool(spark: SparkSession, root: str, tables: Tables | None = None,
     return pools.recipe_pool(service, snapshot, markets)
 
 
+def pool_exclusions(spark: SparkSession, root: str, weeks: Weeks = prices.COSTING_WEEKS,
+                    markets: tuple[str, ...] = pools.POOL_MARKETS) -> DataFrame:
+    """Recipe versions that the pool leaves out, with the rules of their market that rejected them."""
+    t = _tables(spark, root)
+    service = _service_inputs(t, weeks=weeks)
+    snapshot = _snapshot_inputs(t, service, weeks=weeks) if {"ca", "dach"} & set(markets) else None
+    return pools.pool_exclusions(service, snapshot, markets)
+
+
+def ingredient_actions(spark: SparkSession, root: str, weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
+    """Ingredients to mend: unpriced ones and retired ones in recipes, with the recipes affected."""
+    t, _, lines = _lines(spark, root)
+    missing = mp.missing_lines(t.priced_picklist, t.recipe_catalog, weeks)
+    return actions.ingredient_actions(missing, lines, t.skus, _snapshots(t))
+
+
+def recipe_cost_change(spark: SparkSession, root: str, before: Weeks = ("2023-W26", "2023-W39"),
+                       after: Weeks = ("2023-W40", "2023-W52"),
+                       markets: tuple[str, ...] = tuple(picklists.COST_SPECS)) -> DataFrame:
+    """Two-serving cost of every service recipe in two price periods, and the change."""
+    t, _, lines = _lines(spark, root)
+    price = prices.sku_price_in_periods(t.static_prices, t.skus, before, after)
+    return picklists.recipe_cost_change(lines, t.skus, price, markets)
+
+
+def snapshot_ingredient_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredients added to or removed from CA and DACH recipes between the two newest imports."""
+    t = _tables(spark, root)
+    return snapshots.ingredient_changes(t.snap_recipes, t.snap_ingredient_groups, t.snap_recipe_skus, t.snap_skus)
+
+
 def recipe_pool_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the recipe pool per country, as a stable summary of the report."""
     written: list[str] = []

@@ -63,6 +63,22 @@ def latest_snapshot(df: DataFrame, instance: str = "instance",
     return keep_top_rank(df, [instance], stamp)
 
 
+def recent_snapshots(df: DataFrame, instances: Sequence[str], most: int = 2, instance: str = "instance",
+                     stamp: str = "fk_imported_at") -> tuple[DataFrame, DataFrame]:
+    """The rows of each instance's ``most`` newest imports, with ``age`` 0 for the newest.
+
+    Also returns the imports themselves, one row for each instance and age.  They are
+    ranked among the distinct stamps and broadcast: at most ``most`` rows an instance.
+    """
+    df = df.where(F.col(instance).isin(*instances))
+    newest_first = Window.partitionBy("__instance").orderBy(F.desc("__stamp"))
+    imports = (df.select(F.col(instance).alias("__instance"), F.col(stamp).alias("__stamp")).distinct()
+               .where("__stamp is not null").withColumn("age", F.row_number().over(newest_first) - 1)
+               .where(F.col("age") < most))
+    rows = df.join(F.broadcast(imports), (df[instance] == F.col("__instance")) & (df[stamp] == F.col("__stamp")))
+    return rows.drop("__instance", "__stamp"), imports.select(F.col("__instance").alias(instance), "age")
+
+
 def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str = "o") -> DataFrame:
     """Append ``name`` = dense rank of ``value`` (descending, NULL last) within ``keys``.
 

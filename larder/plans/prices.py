@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import week_range
-from larder.plans.sql import exact_mean_6
 
 # Costing weeks used when a caller gives none.
 COSTING_WEEKS = ("2023-W32", "2023-W42")
@@ -37,6 +36,19 @@ def sku_price_by_centre(static_prices: DataFrame, skus: DataFrame,
             .agg(F.avg("price").alias("price")))
 
 
+def sku_price_in_periods(static_prices: DataFrame, skus: DataFrame, before: tuple[str, str],
+                         after: tuple[str, str]) -> DataFrame:
+    """:func:`sku_price_by_centre` for two ranges of weeks at once, as ``before`` and ``after``.
+
+    A code priced in neither range has no row."""
+    in_before, in_after = week_range("week", *before), week_range("week", *after)
+    rows = static_prices.where((in_before | in_after) & F.col("distribution_center").isin(*SERVICE_CENTRES))
+    priced = rows.join(skus.where(F.col("market").isin(*SERVICE_SKU_MARKETS)), skus["id"] == rows["culinary_sku_id"])
+    return (priced.groupBy("market", "distribution_center", "code")
+            .agg(F.avg(F.when(in_before, F.col("price"))).alias("before"),
+                 F.avg(F.when(in_after, F.col("price"))).alias("after")))
+
+
 def sku_price_by_status(static_prices: DataFrame, skus: DataFrame,
                         weeks: tuple[str, str] = COSTING_WEEKS) -> DataFrame:
     """CA mean price per (market, code, SKU status) over every centre."""
@@ -44,22 +56,3 @@ def sku_price_by_status(static_prices: DataFrame, skus: DataFrame,
     return (priced.groupBy(skus["market"], skus["code"], skus["status"])
             .agg(F.avg("price").alias("price")))
 
-
-# Plain-SQL versions of the two price tables.
-SKU_PRICE_BY_CENTRE_SQL = f"""
-SELECT k.market, p.distribution_center, k.code,
-       CAST({exact_mean_6('p.price')} AS DECIMAL(16,6)) AS price
-FROM static_prices p JOIN skus k ON k.id = p.culinary_sku_id
-WHERE k.market IN ('dkse','es','gb','ie','it','beneluxfr')
-  AND p.distribution_center IN ('SK','SP','GR','IE','IT','DH')
-  AND p.week >= '2023-W32' AND p.week <= '2023-W42'
-GROUP BY 1, 2, 3
-"""
-
-SKU_PRICE_BY_STATUS_SQL = f"""
-SELECT k.market, k.code, k.status,
-       CAST({exact_mean_6('p.price')} AS DECIMAL(16,6)) AS price
-FROM static_prices p JOIN skus k ON k.id = p.culinary_sku_id
-WHERE k.market = 'ca' AND p.week >= '2023-W32' AND p.week <= '2023-W42'
-GROUP BY 1, 2, 3
-"""

@@ -10,9 +10,8 @@ from larder.plans import snapshots as sn
 from oracle import assert_same
 
 CASES = [
-    (jobs.latest_recipe_snapshot, sn.LATEST_RECIPE_SNAPSHOT_SQL),
     (jobs.catalog_protein_parts, sn.CATALOG_PROTEIN_PARTS_SQL),
-    (jobs.catalog_version_rank, sn.CATALOG_VERSION_RANK_SQL),
+    (jobs.snapshot_ingredient_changes, sn.INGREDIENT_CHANGES_SQL),
 ]
 
 
