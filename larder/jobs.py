@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import dataclasses
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder import session
 from larder.plans import missing_prices as mp
 from larder.plans import actions, picklists, pools, prices, recipes, skus, snapshots
-from larder.sources import sinks
+from larder.sources import releases, sinks
 from larder.sources.schemas import TABLES
 from larder.sources.tables import CATALOG, Tables, table_path
 
@@ -466,3 +468,34 @@ def recipe_pool_extract(spark: SparkSession, root: str, tables: Tables | None =
     finally:
         session.remove_written(spark, written)
     return sinks.read_extract(spark, out, pools.POOL_SCHEMA)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, weeks: Weeks = prices.COSTING_WEEKS,
+                      missing_weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
+    """Publish the recipe pool, the missing prices and the inactive SKUs as one release in ``out``.
+
+    Readers open it with :func:`larder.sources.releases.current_release`; they see the
+    previous release until all three reports are complete.  A refresh that failed goes
+    on with the reports it lacks when it is started again with the same tables and weeks.
+    Earlier releases stay in the folder.  Returns each ``report`` and its ``row_count``,
+    read back from the release.
+    """
+    out = out or session.fresh_output_dir(spark, "dashboard")
+    if root.startswith(CATALOG):
+        _tables(spark, root)
+        files = [f for name in TABLES for f in spark.read.table(f"{root.removeprefix(CATALOG)}.{name}").inputFiles()]
+    else:
+        files = sorted({table_path(root, name) for name in TABLES})
+    run = releases.Run(spark, out, [releases.input_state(spark, files), weeks, missing_weeks])
+    written: list[str] = []
+    try:
+        run.keep("recipe_pool", lambda: recipe_pool(spark, root, written=written, weeks=weeks), ["country"])
+    finally:
+        session.remove_written(spark, written)
+    run.keep("missing_static_prices", lambda: missing_static_prices(spark, root, missing_weeks))
+    run.keep("inactive_skus", lambda: skus.inactive_skus(_tables(spark, root).sku_details))
+    run.publish()
+    release = releases.current_release(spark, out)
+    return reduce(DataFrame.unionByName, [
+        release.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for name in ("recipe_pool", "missing_static_prices", "inactive_skus")])
