@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Keys of one source are dealt into this many ranges, so that running sums
-# never need a whole source in one task.
-KEY_RANGES = 4096
+# Keys of one source are dealt into ranges, so that running sums never need a whole
+# source in one task.  On a logarithmic scale exponential keys are spread alike whatever
+# their weight, so no range holds more than 1 / (e * KEY_RANGES) of a source.
+KEY_RANGES = 1024
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, most: float) -> DataFrame:
@@ -73,16 +74,16 @@ def mix(docs: DataFrame, size: Column, weight: Column, identity: Sequence[str],
     """
     drawn = sample_key(F.coalesce(weight, F.lit(0.0)), *(F.col(c) for c in identity), seed=seed)
     docs = (docs.withColumns({"size": F.coalesce(size, F.lit(0)).cast("long"), "_key": drawn})
-            .withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)))
+            .withColumn("_range", F.floor(F.log(F.greatest(F.col("_key"), F.lit(1e-18))) * KEY_RANGES)))
     ranges = docs.groupBy("source", "_range").agg(F.sum("size").alias("_range_size"))
     earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("_before", F.coalesce(F.sum("_range_size").over(earlier), F.lit(0)))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("_range_size").alias("source_size")),
                              weights, budget, most)
-    # At most KEY_RANGES rows per source from here to the join with the documents.
+    # Some ten thousand rows per source at most from here to the join with the documents.
     ranges = (ranges.withColumnRenamed("source", "_source")
               .join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
-              .withColumn("_epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+              .withColumn("_epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
               .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
               .withColumnRenamed("_range", "_in"))
     docs = docs.drop("source_size", "target", "taken").join(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.rows import number_rows
-from larder.llm.tokens import word_ids
+from larder.llm.tokens import REMEMBERED_WORDS, word_ids
 from larder.session import materialize
 
 SEQUENCE = 4096
@@ -60,14 +60,15 @@ def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE) -> pd.Data
     return pd.DataFrame(runs, columns=["length", "rank", "sequence", "offset"]).sort_values(["length", "rank"])
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE,
+               remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Token ids of each whole text and ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and ``ids`` as
     little-endian unsigned 32-bit numbers.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = word_ids(tokenizer)
+        ids_of = word_ids(tokenizer, remembered)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
@@ -110,15 +111,15 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE) -> Da
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = 2,
-                   capacity: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+                   capacity: int = SEQUENCE, with_ids: bool = True, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """All documents packed into sequences of at most ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (tokens of the document before it),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and, if asked
-    for, ``ids``.  Null and empty texts hold the end id alone.  Repeated rows are
+    for, ``ids``.  Workers remember the ids of ``remembered`` words.  Null and empty texts hold the end id alone.  Repeated rows are
     packed each.  An empty table gives an empty result.
     """
-    pieces = cut_pieces(docs, tokenizer, end_id, capacity)
+    pieces = cut_pieces(docs, tokenizer, end_id, capacity, remembered)
     pieces = pieces if with_ids else pieces.drop("ids")
     # Written once: the sort by length would otherwise encode every text twice.
     pieces = materialize(spark, pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")

@@ -22,7 +22,8 @@ from larder.session import fresh_output_dir, materialize
 
 # Words that a worker process remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_CORES = 750_000
+# Remembered words without their marks, for each remembered word.
+CORES_PER_WORD = 2.5
 COUNTS_SCHEMA = "content string, tokenizer string, n_tokens long"
 
 
@@ -48,8 +49,8 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
 
     A vocabulary whose pieces hold the word mark only in front never merges
     across a single blank, so the counts of the words between blanks add up to
-    the count of the text.  Texts with leading, ending or double blanks, and
-    all texts of other vocabularies, are encoded whole.
+    the count of the text.  Texts with leading, ending or double blanks or with
+    the mark itself, and all texts of other vocabularies, are encoded whole.
     """
     import sentencepiece
 
@@ -63,7 +64,7 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
         found = []
         for text in texts:
             parts = text.split(" ")
-            if by_words and all(parts):
+            if by_words and all(parts) and "▁" not in text:
                 words.learn(set(parts))
                 found.append(sum(map(words.__getitem__, parts)))
             else:
@@ -74,9 +75,12 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
 
 
 @lru_cache(maxsize=4)
-def word_ids(path: str) -> Callable[[str], bytes]:
+def word_ids(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[str], bytes]:
     """Ids by the tokenizers file at ``path`` as little-endian 32-bit numbers.
 
+    The worker keeps the ids of up to ``remembered`` words, about 400 bytes each with
+    their parts, for later texts and tasks.
+
     For files that drop white space and split words from punctuation before
     they merge: the ids of a text are then those of its parts between blanks
     and line feeds.  Other files encode whole texts.
@@ -108,7 +112,7 @@ def word_ids(path: str) -> Callable[[str], bytes]:
 
     # Latin letters, then marks that form one run: two parts that merge apart.
     simple = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)")
-    cores = Remembered(encode_cores, REMEMBERED_CORES)
+    cores = Remembered(encode_cores, int(CORES_PER_WORD * remembered))
 
     def encode(parts: list[str]) -> list[bytes]:
         split = [simple.fullmatch(part) for part in parts]
@@ -118,7 +122,7 @@ def word_ids(path: str) -> Callable[[str], bytes]:
         known = (cores[a] + (cores[b] if b else b"") for a, b in pairs)
         return [next(known) if m else next(others) for m in split]
 
-    words = Remembered(encode)
+    words = Remembered(encode, remembered)
 
     def ids(text: str) -> bytes:
         parts = text.replace("\n", " ").split(" ")

@@ -255,3 +255,50 @@ def test_toxic_texts_are_found(spark):
     assert np.mean([r.predicted == int(r.doc_id % 5 == 0) for r in held]) > 0.97
     assert toxicity.score_toxicity(spark, docs.limit(0), labels).count() == 0
     assert {r.predicted for r in toxicity.score_toxicity(spark, docs, labels.limit(0)).collect()} == {0}
+
+
+def test_mix_of_empty_sources_and_low_weights(spark):
+    df = spark.createDataFrame([(i, "empty" if i < 5 else None if i < 9 else "full", None if i < 3 else "" if i < 9 else "a b c " * (i % 7))
+                                for i in range(400)], "doc_id long, source string, text string")
+    got = jobs.mix_sources(df).toPandas()
+    assert len(got) == 400 and (got.taken[got.source != "full"] == 0).all()
+    assert got.taken.sum() == pytest.approx(1.5 * got["size"].sum(), abs=1)
+    assert jobs.mix_sources(df.where("doc_id < 9")).count() == 9
+    # The mix takes what a direct draw in the order of the keys takes, also where all weights are low.
+    many = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 50).alias("n"))
+    key = mixing.sample_key(F.lit(0.01), F.col("doc_id"))
+    mixed = mixing.mix(many, F.col("n"), F.lit(0.01), ["doc_id"], budget=0.4).withColumn("key", key).toPandas()
+    left = int(0.4 * mixed["size"].sum())
+    for size, taken in mixed.sort_values("key")[["size", "taken"]].to_numpy():
+        assert taken == min(size, left)
+        left -= taken
+
+
+def test_counts_of_texts_with_the_word_mark(spark):
+    import sentencepiece
+    path = tokens.tokenizer_path(jobs.COUNT_MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["a\u2581 b", "\u2581 \u2581 x", "x\u2581\u2581 y \u2581z", "plain words"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = tokens.count_tokens(spark, df, path).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in got] == [len(model.encode(t)) for t in texts]
+
+
+def test_the_pipeline_goes_on_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    import corpus_pipeline as pipeline
+    spark.range(4).selectExpr("id as doc_id", "'a text' as text").write.parquet(str(tmp_path / "documents.parquet"))
+    ran = []
+
+    def stage(name):
+        def apply(spark, docs, root):
+            ran.append(name)
+            if ran == ["one", "two"]:
+                raise OSError("made to fail")
+            return docs.where(f"doc_id <> {len(name)}")
+        return apply
+
+    monkeypatch.setattr(pipeline, "STAGES", [(n, stage(n)) for n in ("one", "two", "last one")])
+    with pytest.raises(OSError):
+        pipeline.run(spark, str(tmp_path), str(tmp_path / "progress"))
+    assert pipeline.run(spark, str(tmp_path), str(tmp_path / "progress")).count() == 3
+    assert ran == ["one", "two", "two", "last one"]
