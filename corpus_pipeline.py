@@ -1,16 +1,22 @@
 """From raw documents to packed training sequences.
 
-Each stage reads what its predecessor kept and writes its own result to the
-shared checkpoint folder, so a failed run costs one stage at most.
+Each stage reads what its predecessor kept and writes its own result to shared
+storage.  With a folder for its progress, a run that failed goes on at the stage that failed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import jobs, language, mixing, near_copies, packing, tokens, toxicity
 from larder.session import materialize
+from larder.sources.releases import Run, input_state
+
+# Fewer than packing alone remembers: workers of the earlier stages take memory too.
+REMEMBERED_WORDS = 60_000
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 4,096."""
-    return packing.pack_documents(spark, docs, tokens.tokenizer_path(jobs.PACK_MODEL))
+    return packing.pack_documents(spark, docs, tokens.tokenizer_path(jobs.PACK_MODEL), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
@@ -53,9 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the table ``documents`` in the folder ``root``."""
+def run(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """All stages over the table ``documents`` in the folder ``root``.
+
+    ``progress`` names a folder that keeps the result of each stage: started again with
+    the same folder and unchanged tables, a run only computes the stages it lacks.
+    """
     docs = jobs.read(spark, root, "documents")
+    kept = progress and Run(spark, progress, input_state(spark, [f"{root}/{t}.parquet" for t in ("documents", "labels")]))
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, root), name.replace(" ", "_"))
+        build, name = partial(stage, spark, docs, root), name.replace(" ", "_")
+        docs = kept.keep(name, build) if kept else materialize(spark, build(), name)
     return docs
