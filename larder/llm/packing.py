@@ -22,6 +22,8 @@ from larder.llm.tokens import REMEMBERED_WORDS, word_ids
 from larder.session import materialize
 
 SEQUENCE = 4096
+# Bytes of token ids that a task gathers before it sends them on.
+SENT_BYTES = 4_000_000
 
 
 def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE) -> pd.DataFrame:
@@ -70,14 +72,20 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of = word_ids(tokenizer, remembered)
         end = end_id.to_bytes(4, "little")
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+        rows, size = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = ids_of(text or "") + end
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                size += len(ids)
+                # The ids take more room than the texts, so they leave before the batch is done.
+                if size >= SENT_BYTES:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+        yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(

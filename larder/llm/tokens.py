@@ -87,6 +87,8 @@ def word_ids(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[str], b
     """
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+    # A task encodes on its own core; more threads would only hold more memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_file(path)
     pack = lambda ids: np.array(ids, "<u4").tobytes()
     plain = lambda texts: [pack(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
