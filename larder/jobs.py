@@ -72,7 +72,7 @@ def newest_recipe_versions(spark: SparkSession, root: str) -> DataFrame:
 def recipe_step_text(spark: SparkSession, root: str) -> DataFrame:
     """Cooking steps of each service recipe joined into one text."""
     t = _tables(spark, root)
-    return recipes.recipe_step_text(recipes.recipe_master(t.recipes), t.recipe_steps)
+    return recipes.recipe_step_text(recipes.recipe_master(t.recipes, CODES), t.recipe_steps)
 
 
 def market_nutrition(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,8 @@ def allergen_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def total_minutes_ie(spark: SparkSession, root: str) -> DataFrame:
     """Hands-on and total cooking minutes of IE recipes."""
-    return recipes.total_minutes_ie(recipes.recipe_master(_tables(spark, root).recipes))
+    times = ("market", "hands_on_time", "hands_on_time_max", "hands_off_time", "hands_off_time_max")
+    return recipes.total_minutes_ie(recipes.recipe_master(_tables(spark, root).recipes, times))
 
 
 def recipe_version_from_code(spark: SparkSession, root: str) -> DataFrame:
@@ -160,13 +161,18 @@ def missing_prices_dach(spark: SparkSession, root: str,
     return mp.missing_prices(mp.price_groups_dach(t.priced_picklist, t.recipe_catalog), weeks)
 
 
+# Recipe columns that picklist lines and cooking steps are joined to.
+CODES = ("market", "unique_recipe_code")
+
+
 def _service(spark: SparkSession, root: str):
     t = _tables(spark, root)
     return t, recipes.recipe_master(t.recipes)
 
 
 def _lines(spark: SparkSession, root: str):
-    t, master = _service(spark, root)
+    t = _tables(spark, root)
+    master = recipes.recipe_master(t.recipes, CODES)
     return t, master, picklists.recipe_lines(master, t.picklist)
 
 
@@ -292,7 +298,7 @@ def _snapshot_inputs(t: Tables, service: pools.ServiceInputs | None = None,
                      materialize: bool = False, written: list[str] | None = None,
                      weeks: Weeks = prices.COSTING_WEEKS) -> pools.SnapshotInputs:
     if service is None:
-        master = recipes.recipe_master(t.recipes)
+        master = recipes.recipe_master(t.recipes, CODES)
         steps = recipes.recipe_step_text(master, t.recipe_steps)
         allergens = recipes.allergen_changes(t.allergen_log)
     else:
