@@ -17,10 +17,21 @@ from larder.sources.releases import Run, input_state
 
 # Fewer than packing alone remembers: workers of the earlier stages take memory too.
 REMEMBERED_WORDS = 60_000
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers ``BATCH_ROWS`` at a time, unless the session sets a number.
+
+    A worker and its executor each hold a whole batch, and texts can be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(BATCH_ROWS))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be predicted; only those without a letter or text go."""
+    small_batches(spark)
     network = language.fit_languages(docs.where(~jobs.held_out(4, 2)))
     found = docs.withColumn("_language", language.predict_language(F.col("text"), network))
     return found.where(F.col("_language.lang_pred") != language.UNKNOWN).select(*docs.columns)
@@ -28,6 +39,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents not predicted to be toxic."""
+    small_batches(spark)
     labels = jobs.read(spark, root, "labels")
     scored = toxicity.score_toxicity(spark, docs, labels, ~jobs.held_out(3, 1))
     return scored.where("predicted = 0").select(*docs.columns)
@@ -37,6 +49,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """One document of each group of near copies, which share most runs of five words.
 
     Shorter runs would also join different documents that use the same phrases."""
+    small_batches(spark)
     return near_copies.drop_near_copies(spark, docs, words=5)
 
 
@@ -47,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 4,096."""
+    small_batches(spark)
     return packing.pack_documents(spark, docs, tokens.tokenizer_path(jobs.PACK_MODEL), remembered=REMEMBERED_WORDS)
 
 
