@@ -28,6 +28,10 @@ REGISTERS = BANDS * IN_BAND
 BASE, RATE = 1.001, 20.0
 # Members of a band that all others in it are compared with first.
 HUBS = 6
+# Bands with at most so many members are compared pair by pair in a join, others in
+# blocks inside tasks.  A block holds about so many texts and word runs.
+FEW = 12
+BLOCK_TEXTS, BLOCK_RUNS = 2_000, 1_000_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _RANDOM = np.random.default_rng(20)
@@ -133,7 +137,8 @@ def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         registers = np.frombuffer(b"".join(batch["registers"]), np.uint16).reshape(-1, REGISTERS)
         mixed = _mixed((registers.astype(np.uint64) + np.uint64(1)) * factors)
         keys = mixed.reshape(-1, BANDS, IN_BAND).sum(axis=2, dtype=np.uint64).view(np.int64)
-        yield pd.DataFrame({"band": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), BANDS),
+        yield pd.DataFrame({"band": keys.ravel(), "place": np.tile(np.arange(BANDS), len(batch)),
+                            "node": np.repeat(batch["node"].to_numpy(), BANDS),
                             "size": np.repeat(batch["n_shingles"].to_numpy(), BANDS)})
 
 
@@ -148,9 +153,9 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: i
     Equal sets are compared once, so a group of copies costs one comparison.
 
     In each band, texts are first compared with a few of the band's members; what
-    this leaves apart is then compared with each other.  Pairs that are already
-    connected need no comparison, which keeps large groups of near copies
-    linear, and no link between components is lost.
+    this leaves apart is then compared with each other, in large bands inside
+    tasks (:func:`link_blocks`).  Pairs that are already connected need no
+    comparison, and no link between components is lost.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -162,7 +167,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: i
         F.min("registers").alias("registers"), F.min("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    bands = sets.select("node", "n_shingles", "registers").mapInPandas(_band_rows, "band long, node long, size long")
+    bands = sets.select("node", "n_shingles", "registers").mapInPandas(_band_rows, "band long, place long, node long, size long")
     bands = materialize(spark, bands, "bands")
     # The members that come first in some random orders, the same in all bands.
     first = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node"))["node"] for i in range(HUBS)]
@@ -176,14 +181,20 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: i
     hubs = materialize(spark, hubs, "hub_pairs")
     links = confirm(spark, hubs, sets, texts, percent, words)
     roots = components(spark, links)
-    apart = (met.join(roots, "node", "left").select("band", "node", "size", F.coalesce("root", "node").alias("root")))
-    mixed = apart.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("band")
+    apart = met.join(roots, "node", "left").select("band", "place", "node", "size", F.coalesce("root", "node").alias("root"))
+    # The members of one component are counted first, so that no task reads a whole large band.
+    parts = apart.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("runs"))
+    mixed = parts.groupBy("band").agg(
+        F.count(F.lit(1)).alias("roots"), F.sum("n").alias("members"), F.sum("runs").alias("all_runs"),
+        F.max(F.struct("n", "runs", "root")).alias("main")).where("roots > 1").drop("roots")
     apart = materialize(spark, apart.join(mixed, "band"), "apart")
-    side = lambda x: apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "root")))
+    few = apart.where(F.col("members") <= FEW)
+    side = lambda x: few.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "root")))
     pairs = (side("a").join(side("b"), "band").where((F.col("root_a") < F.col("root_b")) & sizes)
              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
              .join(hubs, ["a", "b"], "left_anti"))
     links = links.unionByName(confirm(spark, pairs, sets, texts, percent, words))
+    links = links.unionByName(link_blocks(spark, apart.where(F.col("members") > FEW), sets, texts, percent, words))
 
     found = (sets.select("node", "set_key", "least_id").join(components(spark, links), "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
@@ -215,6 +226,68 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80, wo
     return first.unionByName(wordless).drop("_key")
 
 
+def link_blocks(spark: SparkSession, apart: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
+                words: int) -> DataFrame:
+    """Links that connect the components (``root``) within each band of ``apart``.
+
+    Most members of a large band belong to its main component and need no comparison
+    with each other.  The others are cut into blocks, and so is the main component; a
+    task compares one block of the others with one block of either kind.  It sends on
+    a link only where that joins two components, so links never outnumber texts.
+    """
+    blocks = lambda n, runs: F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(runs / BLOCK_RUNS))
+    others = blocks(F.col("members") - F.col("main.n"), F.col("all_runs") - F.col("main.runs"))
+    dealt = apart.withColumn("others", others).withColumn("mains", blocks(F.col("main.n"), F.col("main.runs")))
+    of_main, chance = F.col("root") == F.col("main.root"), F.xxhash64("node")
+    dealt = dealt.withColumn("block", F.when(of_main, F.col("others") + F.pmod(chance, "mains"))
+                             .otherwise(F.pmod(chance, "others")))
+    cells = lambda x, y, left: F.struct(x.alias("x"), y.alias("y"), F.lit(left).alias("left"))
+    rows = F.sequence(F.lit(0).cast("long"), F.least("block", "others") - 1)
+    rows = F.when(F.least("block", "others") > 0, F.transform(rows, lambda x: cells(x, F.col("block"), False)))
+    columns = F.when(~of_main, F.transform(F.sequence("block", F.col("others") + F.col("mains") - 1),
+                                           lambda y: cells(F.col("block"), y, True)))
+    none = F.array().cast("array<struct<x:bigint,y:bigint,left:boolean>>")
+    dealt = dealt.select("band", "place", "node", "root",
+                         F.explode(F.concat(F.coalesce(rows, none), F.coalesce(columns, none))).alias("cell"))
+    dealt = materialize(spark, dealt.select("band", "place", "node", "root", "cell.*"), "blocks")
+
+    wanted = sets.join(dealt.select("node").distinct(), "node", "left_semi").select("node", "text_key", "registers")
+    needed = materialize(spark, texts.select("text_key", "text").join(wanted, "text_key")
+                         .select("node", "registers", "text").dropDuplicates(["node"]), "block_texts")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values(["left", "node"], ascending=[False, True], ignore_index=True)
+        registers = np.frombuffer(b"".join(cell["registers"]), np.uint16).reshape(-1, REGISTERS)
+        own = [shingles(text, words) for text in cell["text"]]
+        size, root, place = np.array([len(s) for s in own]), cell["root"].to_numpy().copy(), cell["place"].iloc[0]
+        found = []
+        for i in range(int(cell["left"].sum())):
+            j = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            j = j[np.minimum(size[j], size[i]) * 100 >= np.maximum(size[j], size[i]) * percent]
+            # Each pair is compared in the first band that it shares.
+            upto = registers[j, :(place + 1) * IN_BAND] == registers[i, :(place + 1) * IN_BAND]
+            j = j[upto.reshape(len(j), place + 1, IN_BAND).all(axis=2).argmax(axis=1) == place]
+            if not len(j):
+                continue
+            near = estimate_similarity(np.broadcast_to(registers[i], (len(j), REGISTERS)), registers[j],
+                                       np.full(len(j), float(size[i])), size[j].astype(float))
+            for k in j[np.argsort(-near, kind="stable")][:(near >= least_estimate(percent)).sum()]:
+                if root[k] != root[i]:
+                    both = len(np.intersect1d(own[i], own[k], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[k] - both):
+                        found.append((cell["node"][i], cell["node"][k]))
+                        root[root == root[k]] = root[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    links = dealt.join(needed, "node").groupBy("band", "x", "y").applyInPandas(compare, "a long, b long")
+    return materialize(spark, links, "block_links")
+
+
+def least_estimate(percent: int) -> float:
+    """Estimated similarity from which on full sets are compared: five standard errors below the threshold."""
+    return percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+
+
 def confirm(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
             words: int) -> DataFrame:
     """The ``pairs`` (nodes ``a`` and ``b``) whose full sets overlap by at least ``percent``."""
@@ -222,9 +295,7 @@ def confirm(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataF
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
             near = estimate_similarity(a, b, batch["na"].to_numpy(float), batch["nb"].to_numpy(float))
-            # Five standard errors below the threshold.
-            spread = np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
-            yield batch.loc[near >= percent / 100 - 5 * spread, ["a", "b"]]
+            yield batch.loc[near >= least_estimate(percent), ["a", "b"]]
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -107,6 +107,29 @@ def test_text_links_match_all_pairs(spark, documents):
     assert near_copies.link_texts(spark, documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [2_000, 7])
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_copies, "HUBS", 1)
+    monkeypatch.setattr(near_copies, "FEW", 2)
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(60)]
+    many = []
+    # Near copies at different distances: some link only through others, some with none.
+    for i in range(90):
+        own = base.copy()
+        for k in rng.choice(60, i % 9, replace=False):
+            own[k] = f"x{rng.integers(4)}"
+        many.append(" ".join(own))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in many]
+    links = [(a, b) for a, b in combinations(range(90), 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    least = reachable(range(90), links)
+    got = near_copies.link_texts(spark, spark.createDataFrame(list(enumerate(many)), "doc_id long, text string"))
+    assert len({*least.values()}) > 2
+    assert {r.doc_id: r.component_id for r in got.collect()} == least
+
+
 def test_pipeline_keeps_texts_that_share_only_word_pairs(spark):
     words = [f"w{i}" for i in range(100)]
     # Four changed words leave 91 of 107 pairs, but only 76 of 116 runs of five.
