@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import session
+from larder.operators.ranking import latest_snapshot
 from larder.plans import missing_prices as mp
-from larder.plans import actions, picklists, pools, prices, recipes, skus, snapshots
+from larder.plans import actions, gaps, picklists, pools, prices, recipes, skus, snapshots
 from larder.sources import releases, sinks
 from larder.sources.schemas import TABLES
 from larder.sources.tables import CATALOG, Tables, table_path
@@ -434,6 +435,20 @@ def ingredient_actions(spark: SparkSession, root: str, weeks: Weeks = mp.REPORT_
     return actions.ingredient_actions(missing, lines, t.skus, _snapshots(t))
 
 
+def missing_price_proposals(spark: SparkSession, root: str, weeks: Weeks = mp.REPORT_WEEKS) -> DataFrame:
+    """The latest known price of each ingredient and week that the missing-price report names."""
+    t = _tables(spark, root)
+    missing = mp.missing_lines(t.priced_picklist, t.recipe_catalog, weeks)
+    return mp.price_proposals(missing, t.static_prices, t.skus, weeks)
+
+
+def recipe_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fields without a usable value, for every recipe that is ready for menu planning."""
+    t = _tables(spark, root)
+    newest = latest_snapshot(t.snap_nutrition)
+    return gaps.recipe_data_gaps(t.recipes, t.nutrition, t.recipe_steps, t.recipe_catalog, newest)
+
+
 def recipe_cost_change(spark: SparkSession, root: str, before: Weeks = ("2023-W26", "2023-W39"),
                        after: Weeks = ("2023-W40", "2023-W52"),
                        markets: tuple[str, ...] = tuple(picklists.COST_SPECS)) -> DataFrame:
