@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 # splits skewed partitions.  The costing reports group by the code that they
 # join on, so the staple ingredient's partition is split only if Spark may add
 # a shuffle for it, which forceOptimizeSkewedJoin allows.
+# Shuffled rows take about six times their compressed size once a task sorts them, so
+# partitions are merged only up to 32 MB; with 128 MB a task held 940 MB and spilled.
+# A join with few SKUs, such as the retired ones, drops other picklist lines by a Bloom
+# filter in the scan, before they are shuffled; Spark's own limits leave that to scans of 10 GB.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,7 +27,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "32MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1GB",
 }
 
 
