@@ -68,7 +68,8 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> int | None:
     Returns the count that the input needs, never below the cluster's default
     parallelism, or ``None`` when the caller has set one, which always wins.  A
     count that an earlier job set here is replaced, so each job's input decides.
-    Where the default parallelism is enough, Spark's own default stays in place.
+    Where Spark's own default count or the default parallelism is enough, the default
+    stays in place: fewer partitions would only be larger, and adaptive execution merges small ones.
     """
     key = "spark.sql.shuffle.partitions"
     now = spark.conf.get(key, None)
@@ -77,7 +78,7 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> int | None:
     spark.conf.unset(key)
     spark.conf.unset(SIZED_HERE)
     needed, least = -(-input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION), spark.sparkContext.defaultParallelism
-    if needed > least:
+    if needed > max(least, int(spark.conf.get(key))):
         spark.conf.set(key, str(needed))
         spark.conf.set(SIZED_HERE, str(needed))
     return max(needed, least)

@@ -36,6 +36,18 @@ def test_shuffle_partitions_follow_input_size_only_when_unset(spark):
             spark.conf.set(key, before)
 
 
+def test_middling_inputs_keep_at_least_the_default_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        default = int(spark.conf.get(key))
+        session.size_shuffles(spark, (default - 1) * session.INPUT_BYTES_PER_SHUFFLE_PARTITION)
+        assert int(spark.conf.get(key)) == default
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_extract_run_removes_only_the_tables_it_wrote(spark, sf0001, tmp_path):
     from larder import jobs
     shared = os.path.join(session.shared_dir(spark).replace("file:", ""), "larder-output")
