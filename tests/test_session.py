@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from larder import session
 
 
@@ -48,6 +50,15 @@ def test_middling_inputs_keep_at_least_the_default_partitions(spark):
         spark.conf.set(key, before)
 
 
+def test_splitting_a_table_moves_no_rows_between_tasks(spark):
+    rows = spark.range(0, 400, numPartitions=4).select(
+        "id", F.spark_partition_id().alias("task"), F.when(F.col("id") % 2 == 0, "gb").otherwise("fr").alias("market"))
+    back = session.materialize(spark, rows, "split", ("market",))
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
+    assert back.where(file == F.col("task")).count() == 400
+    assert back.where("market = 'gb'").count() == 200
+
+
 def test_extract_run_removes_only_the_tables_it_wrote(spark, sf0001, tmp_path):
     from larder import jobs
     shared = os.path.join(session.shared_dir(spark).replace("file:", ""), "larder-output")
