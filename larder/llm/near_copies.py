@@ -26,8 +26,8 @@ from larder.session import materialize
 BANDS, IN_BAND = 28, 5
 REGISTERS = BANDS * IN_BAND
 BASE, RATE = 1.001, 20.0
-# Members of a band that all others in it are compared with first.
-HUBS = 6
+# Members of a band that others in it are compared with first.
+HUBS = 3
 # Bands with at most so many members are compared pair by pair in a join, others in
 # blocks inside tasks.  A block holds about so many texts and word runs.
 FEW = 12
@@ -152,9 +152,9 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: i
     hash of the text).  Null texts and texts without words link with nothing and are kept.
     Equal sets are compared once, so a group of copies costs one comparison.
 
-    In each band, texts are first compared with a few of the band's members; what
-    this leaves apart is then compared with each other, in large bands inside
-    tasks (:func:`link_blocks`).  Pairs that are already connected need no
+    In each band, texts are first compared with one of the band's members, then with
+    a few others that they are still apart from; what this leaves apart is then compared
+    with each other, in large bands inside tasks (:func:`link_blocks`).  Pairs that are already connected need no
     comparison, and no link between components is lost.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -169,19 +169,20 @@ def link_texts(spark: SparkSession, docs: DataFrame, percent: int = 80, words: i
 
     bands = sets.select("node", "n_shingles", "registers").mapInPandas(_band_rows, "band long, place long, node long, size long")
     bands = materialize(spark, bands, "bands")
-    # The members that come first in some random orders, the same in all bands.
-    first = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node"))["node"] for i in range(HUBS)]
-    shared = (bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.array(*first).alias("hubs"))
-              .where("a < b").select("band", F.array_distinct("hubs").alias("hubs")))
+    shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("band")
     met = materialize(spark, bands.join(shared, "band"), "met")
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
 
-    hubs = met.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
-    hubs = hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    hubs = materialize(spark, hubs, "hub_pairs")
+    # One hub of each band connects most of a group; only what that leaves apart meets the others.
+    hubs = materialize(spark, hub_pairs(met.withColumn("root", F.col("node")), range(1)), "hub_pairs")
     links = confirm(spark, hubs, sets, texts, percent, words)
-    roots = components(spark, links)
-    apart = met.join(roots, "node", "left").select("band", "place", "node", "size", F.coalesce("root", "node").alias("root"))
+    rooted = lambda: met.join(components(spark, links), "node", "left").select(
+        "band", "place", "node", "size", F.coalesce("root", "node").alias("root"))
+    more = hub_pairs(rooted(), range(1, HUBS)).join(hubs, ["a", "b"], "left_anti")
+    more = materialize(spark, more, "hub_pairs")
+    hubs = hubs.unionByName(more)
+    links = links.unionByName(confirm(spark, more, sets, texts, percent, words))
+    apart = rooted()
     # The members of one component are counted first, so that no task reads a whole large band.
     parts = apart.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("runs"))
     mixed = parts.groupBy("band").agg(
@@ -226,6 +227,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80, wo
     return first.unionByName(wordless).drop("_key")
 
 
+def hub_pairs(members: DataFrame, orders: range) -> DataFrame:
+    """Pairs of each band's ``members`` with its hubs, where their components (``root``) differ.
+
+    Hubs are the members that come first in some random ``orders``, the same in all bands.
+    """
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node", "root")) for i in orders]
+    hubs = members.groupBy("band").agg(
+        F.min("root").alias("a"), F.max("root").alias("b"),
+        F.array(*(F.struct(f["node"].alias("node"), f["root"].alias("root")) for f in first))
+        .cast("array<struct<node:bigint,root:bigint>>").alias("hubs"))
+    hubs = hubs.where("a < b").select("band", F.array_distinct("hubs").alias("hubs"))
+    met = members.join(hubs, "band").select("node", "root", F.explode("hubs").alias("hub")).where("root <> hub.root")
+    return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
 def link_blocks(spark: SparkSession, apart: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
                 words: int) -> DataFrame:
     """Links that connect the components (``root``) within each band of ``apart``.

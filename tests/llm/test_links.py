@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from larder.llm import near_copies, rows, vectors
@@ -130,6 +131,18 @@ def test_large_bands_are_compared_in_blocks(spark, monkeypatch, block):
     assert {r.doc_id: r.component_id for r in got.collect()} == least
 
 
+def test_members_of_one_component_meet_few_hubs(spark):
+    # Made-up bands: 40 near copies share 20 bands, each of which lacks one of them.
+    rows = [(band, node, node) for band in range(20) for node in range(40) if node != band]
+    members = spark.createDataFrame(rows, "band long, node long, root long")
+    first = near_copies.hub_pairs(members, range(1)).collect()
+    assert {n for pair in first for n in pair} == set(range(40)) and len(first) < 2 * 40
+    # Once all but one are connected, only that one is compared again.
+    linked = members.withColumn("root", F.when(F.col("node") == 39, 39).otherwise(0).cast("long"))
+    more = near_copies.hub_pairs(linked, range(1, near_copies.HUBS)).collect()
+    assert more and all(39 in tuple(pair) for pair in more)
+
+
 def test_pipeline_keeps_texts_that_share_only_word_pairs(spark):
     words = [f"w{i}" for i in range(100)]
     # Four changed words leave 91 of 107 pairs, but only 76 of 116 runs of five.
