@@ -44,12 +44,12 @@ def price(sku_id, centre, value):
                 price=None if value is None else Decimal(value))
 
 
-def build(spark, recipes=(), picklist=(), skus=(), prices=(), steps=(), usage=(), allergens=()):
+def build(spark, recipes=(), picklist=(), skus=(), prices=(), steps=(), usage=(), allergens=(), keep=None):
     return pools.ServiceInputs.build(
         make(spark, "recipes", recipes), make(spark, "picklist", picklist),
         make(spark, "skus", skus), make(spark, "static_prices", prices),
         make(spark, "nutrition", []), make(spark, "recipe_usage", usage),
-        make(spark, "recipe_steps", steps), make(spark, "allergen_log", allergens))
+        make(spark, "recipe_steps", steps), make(spark, "allergen_log", allergens), keep)
 
 
 def run(inp, market):
@@ -181,3 +181,26 @@ def test_whole_report_is_each_pool_deduplicated_and_appended(spark, sf001):
         want.update(tuple(r) for r in job(spark, sf001).collect())
     assert sum(got.values()) > 0
     assert got == want
+
+
+def test_written_lines_and_steps_leave_out_recipes_that_no_pool_takes(spark):
+    # r3 is rejected too, but its lines and steps count for the code and the id of planned recipes.
+    tables = dict(
+        recipes=[recipe("r1", "es", "E1-1", "E1", 1), recipe("r2", "es", "E2-1", "E2", 1, status="Rejected"),
+                 recipe("r3", "es", "E1-1", "E1", 1, status="Rejected"),
+                 recipe("r1", "es", "E3-1", "E3", 1, status="Rejected", fk_imported_at=20230502)],
+        picklist=[line(r, "es", "ES", "k1", "S1", size, "1") for r in ("r1", "r2", "r3") for size in (2, 4)],
+        skus=[sku("k1", "es", "S1", "Inactive")], prices=[price("k1", "SP", "2")],
+        steps=[dict(recipe_id=r, market="es", description=f"Cook {r}", step_index=1) for r in ("r1", "r2", "r3")])
+    written = {}
+
+    def keep(df, name, by=()):
+        written[by or name] = df
+        return df
+
+    inp = build(spark, **tables, keep=keep)
+    assert {r.r_id for r in written[("r_market",)].collect()} == {"r1", "r3"}
+    assert {r.recipe_id for r in written["steps"].collect()} == {"r1", "r3"}
+    rows = run(inp, "es")
+    assert sorted(rows) == sorted(run(build(spark, **tables), "es"))
+    assert [(r.uniquerecipecode, r.cost2p, r.inactiveskus) for r in rows] == [("E1-1", 4.0, "S1 | S1")] * len(rows) and rows
