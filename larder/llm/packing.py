@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.rows import number_rows
-from larder.llm.tokens import REMEMBERED_WORDS, word_ids
+from larder.llm.tokens import KNOWN_WORDS, word_ids
 from larder.session import materialize
 
 SEQUENCE = 4096
@@ -63,7 +63,7 @@ def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE) -> pd.Data
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE,
-               remembered: int = REMEMBERED_WORDS) -> DataFrame:
+               remembered: int = KNOWN_WORDS) -> DataFrame:
     """Token ids of each whole text and ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and ``ids`` as
@@ -75,8 +75,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
         rows, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = ids_of(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], ids_of(text or "" for text in batch["text"])):
+                ids += end
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
@@ -119,7 +119,7 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE) -> Da
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = 2,
-                   capacity: int = SEQUENCE, with_ids: bool = True, remembered: int = REMEMBERED_WORDS) -> DataFrame:
+                   capacity: int = SEQUENCE, with_ids: bool = True, remembered: int = KNOWN_WORDS) -> DataFrame:
     """All documents packed into sequences of at most ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (tokens of the document before it),

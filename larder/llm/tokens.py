@@ -10,11 +10,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from larder.session import fresh_output_dir, materialize
 
 # Words that a worker process remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
-# Remembered words without their marks, for each remembered word.
-CORES_PER_WORD = 2.5
+# Lower-case words whose token ids a worker process keeps before it starts anew.
+KNOWN_WORDS = 750_000
+# Characters of texts whose words are looked up at once.
+ENCODED_TOGETHER = 8_000_000
 COUNTS_SCHEMA = "content string, tokenizer string, n_tokens long"
 
 
@@ -74,62 +78,86 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
     return counts
 
 
+class KnownIds:
+    """Token ids of words met before, in Arrow arrays; the missing ones of a call are encoded together."""
+
+    def __init__(self, encode: Callable[[np.ndarray], pa.Array], most: int):
+        self.encode, self.most = encode, most
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """Ids of each of ``words``, null for nulls."""
+        place = pc.index_in(words, value_set=self.words)
+        missing = words.filter(place.is_null()).drop_null().unique()
+        if len(missing):
+            if len(self.words) + len(missing) > self.most:
+                self.words, self.ids = self.words[:0], self.ids[:0]
+                missing = words.drop_null().unique()
+            self.ids = pa.concat_arrays([self.ids, self.encode(missing.to_numpy(zero_copy_only=False))])
+            self.words = pa.concat_arrays([self.words, missing])
+            place = pc.index_in(words, value_set=self.words)
+        return self.ids.take(place)
+
+
 @lru_cache(maxsize=4)
-def word_ids(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[str], bytes]:
-    """Ids by the tokenizers file at ``path`` as little-endian 32-bit numbers.
+def word_ids(path: str, remembered: int = KNOWN_WORDS) -> Callable[[Iterable[str]], Iterator[bytes]]:
+    """Ids of each text by the tokenizers file at ``path``, as little-endian 32-bit numbers.
 
-    The worker keeps the ids of up to ``remembered`` words, about 400 bytes each with
-    their parts, for later texts and tasks.
+    The worker keeps the ids of up to ``remembered`` lower-case words, about 40 bytes
+    each, for later texts and tasks.
 
     For files that drop white space and split words from punctuation before
     they merge: the ids of a text are then those of its parts between blanks
-    and line feeds.  Other files encode whole texts.
+    and line feeds, and each part is looked up once for many texts.  Other
+    files encode whole texts.
     """
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    from tokenizers import Tokenizer
 
     # A task encodes on its own core; more threads would only hold more memory.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_file(path)
-    pack = lambda ids: np.array(ids, "<u4").tobytes()
-    plain = lambda texts: [pack(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    # One text at a time: the library's results take far more memory than the ids.
+    encode = lambda text: np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    plain = lambda texts: [encode(text).tobytes() for text in texts]
     whole, comma, word, mark = plain(["Word", "word,", "word", ","])
     if not (whole == word and comma == word + mark and plain(["word\n, word"]) == [word + mark + word]):
-        return lambda text: plain([text])[0]
-
-    # Lower-case Latin words and runs of marks need no cleaning and no splitting
-    # but at blanks, so many are encoded as one text and told apart by the
-    # tokens that end a word.
-    light = Tokenizer.from_file(path)
-    light.normalizer = normalizers.Sequence([])
-    light.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    last = np.array([(light.id_to_token(i) or "").endswith("</w>") for i in range(light.get_vocab_size())])
-
-    def encode_cores(cores: list[str]) -> list[bytes]:
-        lines = [" ".join(cores[i:i + 100]) for i in range(0, len(cores), 100)]
-        found = light.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
-        data, ends = ids.tobytes(), (4 * (np.flatnonzero(last[ids]) + 1)).tolist()
-        return [data[a:b] for a, b in zip([0, *ends], ends)]
-
-    # Latin letters, then marks that form one run: two parts that merge apart.
-    simple = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)")
-    cores = Remembered(encode_cores, int(CORES_PER_WORD * remembered))
-
-    def encode(parts: list[str]) -> list[bytes]:
-        split = [simple.fullmatch(part) for part in parts]
-        pairs = [(m[1].lower(), m[2]) for m in split if m]
-        cores.learn({half for pair in pairs for half in pair if half})
-        others = iter(plain([part for part, m in zip(parts, split) if not m]))
-        known = (cores[a] + (cores[b] if b else b"") for a, b in pairs)
-        return [next(known) if m else next(others) for m in split]
-
-    words = Remembered(encode, remembered)
-
-    def ids(text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
-        words.learn(set(parts))
-        return b"".join(map(words.__getitem__, parts))
+        return lambda texts: (encode(text).tobytes() for text in texts)
+
+    last = np.array([(model.id_to_token(i) or "").endswith("</w>") for i in range(model.get_vocab_size())])
+
+    def encode_letters(words: np.ndarray) -> pa.Array:
+        # Many as one text, told apart by the tokens that end a word.
+        ids = np.concatenate([encode(" ".join(words[i:i + 100])) for i in range(0, len(words), 100)])
+        ends = 4 * (np.flatnonzero(last[ids]) + 1)
+        if len(ends) != len(words):
+            return pa.array(plain(words), pa.large_binary())
+        bounds = np.append(0, ends).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+    letters = KnownIds(encode_letters, remembered)
+    others = KnownIds(lambda words: pa.array(plain(words), pa.large_binary()), remembered)
+    nothing = pa.scalar(b"", pa.large_binary())
+
+    def ids_together(texts: list[str]) -> np.ndarray:
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        words = parts.flatten().dictionary_encode()
+        # Latin letters, then marks that form one run: two halves that merge apart.
+        halves = pc.extract_regex(words.dictionary, "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?|#$%&*]*)$")
+        known = pc.binary_join_element_wise(
+            letters.of(pc.utf8_lower(pc.struct_field(halves, "letters"))),
+            others.of(pc.coalesce(pc.struct_field(halves, "marks"), words.dictionary)), nothing, null_handling="skip")
+        joined = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, known.take(words.indices)), nothing)
+        return joined.to_numpy(zero_copy_only=False)
+
+    def ids(texts: Iterable[str]) -> Iterator[bytes]:
+        together, size = [], 0
+        for text in texts:
+            together.append(text)
+            size += len(text)
+            if size >= ENCODED_TOGETHER:
+                yield from ids_together(together)
+                together, size = [], 0
+        yield from ids_together(together)
 
     return ids
 

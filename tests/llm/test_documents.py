@@ -61,6 +61,39 @@ def test_packing_is_gapless_and_whole(spark, odd_docs):
     assert packing.pack_documents(spark, odd_docs.limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [40, 5000])
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch, remembered):
+    import tokenizers
+    library, calls = tokenizers.Tokenizer, []
+
+    class Counted:
+        def __init__(self, model):
+            self.model = model
+
+        from_file = classmethod(lambda cls, path: cls(library.from_file(path)))
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(texts)
+            return self.model.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(self.model, name)
+
+    path = tokens.tokenizer_path(jobs.PACK_MODEL)
+    letters = np.random.default_rng(0).choice(list("abcdeéß"), (300, 7))
+    texts = [f"{''.join(row)} {''.join(row).title()}, the\n{''.join(row[::-1])}!? " for row in letters]
+    texts += [text or "" for text in ODD]
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    ids_of = tokens.word_ids.__wrapped__(path, remembered)
+    monkeypatch.setattr(tokens, "ENCODED_TOGETHER", 10_000)
+    model = library.from_file(path)
+    for part in (texts, texts[::-1], []):
+        expected = [np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in part]
+        calls.clear()
+        assert list(ids_of(part)) == expected
+        assert len(calls) < 150
+
+
 def test_lengths_pack_densely():
     rng = np.random.default_rng(0)
     histogram = Counter(np.minimum(4096, rng.lognormal(6, 1, 50_000).astype(int) + 1).tolist())
